@@ -74,12 +74,10 @@ def dedupe_calls(call_results: DataFrame) -> DataFrame:
     return call_results.groupBy("id").agg(*[F.max(c).alias(c) for c in CALL_COLUMNS])
 
 
-def call_answers(script_results: DataFrame) -> DataFrame:
-    """Per call id, the maximum rating, ballot, referral and disposition answer.
-
-    All four extractions share one scan and one aggregation; rows that feed
-    none of them (notes, other questions) are dropped before the shuffle.
-    """
+def call_answers_tagged(script_results: DataFrame) -> DataFrame:
+    """Answer rows tagged with the report field each one feeds (rating,
+    ballot, referral, disposition); rows feeding none (notes, other
+    questions) are dropped."""
     q, a = F.col("question"), F.col("answer")
     disposition_hit = None
     for word in DISPOSITION_WORDS:
@@ -91,11 +89,20 @@ def call_answers(script_results: DataFrame) -> DataFrame:
         F.when(q.like(BALLOT_QUESTION_PATTERN), a).alias("ballot"),
         F.when(F.lower(q) == REFERRAL_QUESTION, a).alias("referral"),
         F.when(disposition_hit, a).alias("disposition"),
-    ).where(
+    )
+    return tagged.where(
         F.col("rating").isNotNull() | F.col("ballot").isNotNull()
         | F.col("referral").isNotNull() | F.col("disposition").isNotNull()
     )
-    return tagged.groupBy("call_result_id").agg(
+
+
+def call_answers(script_results: DataFrame) -> DataFrame:
+    """Per call id, the maximum rating, ballot, referral and disposition answer.
+
+    All four extractions share one scan and one aggregation; rows that feed
+    none of them are dropped before the shuffle.
+    """
+    return call_answers_tagged(script_results).groupBy("call_result_id").agg(
         F.max("rating").alias("rating"),
         F.max("ballot").alias("ballot"),
         F.max("referral").alias("referral"),
