@@ -38,3 +38,40 @@ def test_call_metrics_stream_equals_batch_across_restart(spark, small_dir):
     got = stream.read_call_metrics(spark, out).toPandas()
     exp = call_jobs.call_metrics_lazy(spark, small_dir).toPandas()
     assert rows_of(got, list(exp.columns)) == rows_of(exp, list(exp.columns))
+
+
+def test_attendance_stream_equals_batch_across_restart(spark, small_dir):
+    from canvass.plans import roster as roster_jobs
+    from canvass.streaming import attendance
+
+    work = tempfile.mkdtemp(prefix="attendance-stream-")
+    parts_dir = f"{work}/participations"
+    _split(f"{small_dir}/participations.parquet", parts_dir, 4, reverse=True)
+    hubs = spark.read.parquet(f"{small_dir}/hubs.parquet")
+    events = spark.read.parquet(f"{small_dir}/hub_events.parquet")
+    out = f"{work}/out"
+    for _ in range(2):
+        q = attendance.start_attendance_stream(spark, parts_dir, hubs, events, out, max_files_per_trigger=1)
+        q.awaitTermination()
+    got = attendance.read_attendance_summary(spark, out).toPandas()
+    exp = roster_jobs.attendance_summary(spark, small_dir).toPandas()
+    assert rows_of(got, list(exp.columns)) == rows_of(exp, list(exp.columns))
+
+
+def test_welcome_stream_emits_each_response_once(spark, small_dir):
+    from canvass.plans import messaging as message_jobs
+    from canvass.streaming import welcome
+
+    work = tempfile.mkdtemp(prefix="welcome-stream-")
+    rows_dir = f"{work}/sheet_rows"
+    # Reversed split: data rows of a form arrive before its header row.
+    _split(f"{small_dir}/sheet_rows.parquet", rows_dir, 5, reverse=True)
+    registry = spark.read.parquet(f"{small_dir}/sheet_sources.parquet")
+    templates = spark.read.parquet(f"{small_dir}/form_templates.parquet")
+    out = f"{work}/out"
+    for _ in range(2):
+        q = welcome.start_welcome_stream(spark, rows_dir, registry, templates, out, max_files_per_trigger=1)
+        q.awaitTermination()
+    got = welcome.read_welcome_outbox(spark, out).toPandas()
+    exp = message_jobs.welcome_messages(spark, small_dir).toPandas()
+    assert rows_of(got, list(exp.columns)) == rows_of(exp, list(exp.columns))
