@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = [
@@ -28,6 +29,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, bool):
         return v
     if isinstance(v, int):
@@ -52,10 +55,19 @@ def _norm(v):
     return v
 
 
+def _none_if_na(v):
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return v
+    try:
+        return None if pd.isna(v) else v
+    except (TypeError, ValueError):
+        return v
+
+
 def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    pdf = pdf[columns].astype(object).where(pdf[columns].notna(), None)
+    pdf = pdf[columns].astype(object)
     return sorted(
-        (tuple(_norm(v) for v in row) for row in pdf.itertuples(index=False, name=None)),
+        (tuple(_norm(_none_if_na(v)) for v in row) for row in pdf.itertuples(index=False, name=None)),
         key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r),
     )
 
