@@ -95,10 +95,14 @@ def source_status(validation: DataFrame, as_of: dt.datetime = AS_OF) -> DataFram
     )
 
 
-def conform_contacts(grid: DataFrame, validation: DataFrame) -> DataFrame:
-    """Data rows of valid sources projected to names, match keys and stamp flag."""
+def conform_contacts(grid: DataFrame, validation: DataFrame, bound: DataFrame | None = None) -> DataFrame:
+    """Data rows of valid sources projected to names, match keys and stamp flag.
+
+    The per-source role table has one row per registered source, so its
+    broadcast is proven by the registry's size (``bound``) when given.
+    """
     valid = validation.where(F.col("valid")).select("source_id", "source_order", *ROLE_COLUMNS.values())
-    rows = grid.where(F.col("row_no") > HEADER_ROW).join(broadcast_if_small(valid), "source_id")
+    rows = grid.where(F.col("row_no") > HEADER_ROW).join(broadcast_if_small(valid, bound=bound), "source_id")
 
     def cell(role: str) -> Column:
         return F.get(F.col("cells"), F.col(ROLE_COLUMNS[role]))
@@ -248,20 +252,29 @@ def consolidate_contacts(
     as_of: dt.datetime = AS_OF,
 ) -> dict[str, DataFrame]:
     """One consolidation batch: new master, ledger rows, statuses and the
-    per-row decisions, all lazy."""
-    validation = validate_sources(registry, grid)
-    conformed = conform_contacts(grid, validation)
-    pending = pending_contacts(conformed, ledger)
-    classified = classify_contacts(match_contacts(pending, master))
-    deduped = dedupe_inserts(classified)
-    decided = attach_kept(classified, deduped)
-    new_master = patch_contacts(master, classified).unionByName(merge_contacts(deduped, master))
+    per-row decisions.
+
+    The pending rows, their matches and the per-row decisions (action,
+    kept) are each computed once and checkpointed; the patched master, the
+    appended rows and the ledger are all read from the decisions table, so
+    the matching joins run a single time and later steps never recompute
+    them after a lost executor.
+    """
+    validation = validate_sources(registry, grid).cache()
+    conformed = conform_contacts(grid, validation, bound=registry)
+    # Checkpoints cut the lineage where a table feeds several branches (the
+    # NULL-key splits, the first-per-key lookups), so each is computed once.
+    pending = pending_contacts(conformed, ledger).checkpoint(eager=True)
+    classified = classify_contacts(match_contacts(pending, master)).checkpoint(eager=True)
+    decided = attach_kept(classified, dedupe_inserts(classified)).checkpoint(eager=True)
+    deduped = decided.where(F.col("action") == INSERT)
+    new_master = patch_contacts(master, decided).unionByName(merge_contacts(deduped, master))
     return {
         "validation": validation,
         "status": source_status(validation, as_of),
         "conformed": conformed,
         "pending": pending,
-        "classified": classified,
+        "classified": decided.drop("kept"),
         "deduped": deduped,
         "decided": decided,
         "master": new_master,

@@ -208,7 +208,11 @@ def merge_roster(refreshed: DataFrame, appended: DataFrame) -> DataFrame:
 
 
 def hubs_without_events(hubs: DataFrame, signups: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """Error rows for hubs with no signups; their rosters stay untouched."""
+    """Error rows for hubs with no signups; their rosters stay untouched.
+
+    ``signups`` is any table with a ``hub`` column holding every hub that has
+    signups: the newest signup versions, or the member summary built from them.
+    """
     active = signups.select(F.col("hub").alias("_hub")).distinct()
     idle = hubs.join(active, hubs["hub_name"] == active["_hub"], "left_anti")
     return idle.select(
@@ -225,13 +229,18 @@ def sync_rosters(
     hubs: DataFrame, hub_events: DataFrame, participations: DataFrame, roster: DataFrame,
     as_of: dt.datetime = AS_OF,
 ) -> tuple[DataFrame, DataFrame]:
-    """The whole roster sync: (new roster, hub error rows)."""
+    """The whole roster sync: (new roster, hub error rows).
+
+    The member summary feeds the refresh, the appended rows and the idle-hub
+    check, so it is checkpointed once (it is one row per hub member, far
+    smaller than the signup log it summarises).
+    """
     signups = latest_signups(hub_participations(participations, hub_events, hubs))
-    summary = attendance_summary(signups, as_of)
+    summary = attendance_summary(signups, as_of).checkpoint(eager=True)
     statuses = member_statuses(summary, as_of)
     refreshed = roster_refresh(roster, statuses)
     appended = new_members(summary, roster)
-    return merge_roster(refreshed, appended), hubs_without_events(hubs, signups, as_of)
+    return merge_roster(refreshed, appended), hubs_without_events(hubs, summary, as_of)
 
 
 # ---- hub dashboards ---------------------------------------------------------

@@ -33,12 +33,16 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       bound: DataFrame | None = None) -> DataFrame:
     """Hint a broadcast only after proving the side has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows.  A larger side is returned
-    unhinted, so the planner falls back to a shuffled join.
+    The check reads at most ``max_rows + 1`` rows, of ``bound`` when given (a
+    table with at least as many rows as ``df``, such as the registry a
+    per-source table derives from), else of ``df`` itself.  A larger side
+    is returned unhinted, so the planner falls back to a shuffled join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    probe = bound if bound is not None else df
+    if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
