@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
 from canvass.plans import calls as jobs
@@ -33,3 +35,35 @@ CASES = [
 @pytest.mark.parametrize("job,query", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, data_dir, job, query):
     assert_same(job(spark, data_dir), query, data_dir)
+
+
+def test_approx_distinct_voters_within_five_percent(spark, data_dir):
+    from tests.oracle import duck
+
+    got = {(r.date_called, r.state): (r.voters, r.dials) for r in jobs.approx_distinct_voters(spark, data_dir).collect()}
+    exact = duck(data_dir).execute(
+        f"WITH base AS ({sql.CALL_BASE_SQL}) SELECT date_called, state, count(DISTINCT voter_id), count(*) "
+        "FROM base WHERE NOT excluded GROUP BY ALL").fetchall()
+    assert len(got) == len(exact)
+    for d, s, voters, dials in exact:
+        est, n = got[(d, s)]
+        assert n == dials
+        assert abs(est - voters) <= 0.05 * voters
+
+
+def test_ready_minute_quantiles_within_one_percent_of_rank(spark, data_dir):
+    shifts = caller_jobs.caller_shifts(spark, data_dir).where("minutes_in_ready IS NOT NULL").collect()
+    groups = {}
+    for s in shifts:
+        groups.setdefault((s.date, s.service_account), []).append(s.minutes_in_ready)
+    got = {(r.date, r.service_account): r for r in caller_jobs.approx_ready_minutes_quantiles(spark, data_dir).collect()}
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        values.sort()
+        n = len(values)
+        row = got[key]
+        assert row.shifts == n
+        for q, v in ((0.5, row.p50), (0.9, row.p90)):
+            target = max(1, math.ceil(q * n))  # nearest-rank position, 1-based
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n

@@ -27,3 +27,25 @@ CASES = [
 @pytest.mark.parametrize("job,query", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, data_dir, job, query):
     assert_same(job(spark, data_dir), query, data_dir)
+
+
+def test_approx_distinct_attendees_within_five_percent(spark, data_dir):
+    from tests.oracle import duck
+
+    got = {r.hub: r for r in jobs.approx_distinct_attendees_by_hub(spark, data_dir).collect()}
+    exact = duck(data_dir).execute(
+        f"SELECT hub, count(*), count(DISTINCT lower(trim(user__email_address))) "
+        f"FROM ({sql.LATEST_SIGNUPS_SQL}) WHERE attended GROUP BY hub").fetchall()
+    assert len(got) == len(exact)
+    for hub, n, people in exact:
+        assert got[hub].attended_signups == n
+        assert abs(got[hub].attendees - people) <= 0.05 * people
+
+
+def test_roster_sync_until_stable_settles(spark, data_dir):
+    out = jobs.roster_sync_until_stable(spark, data_dir)
+    rounds = {r.rounds for r in out.select("rounds").distinct().collect()}
+    assert rounds == {3}
+    once = jobs.roster_sync(spark, data_dir)
+    assert out.count() == once.count()
+    assert out.select("hub", "row_no").distinct().count() == out.count()
