@@ -279,17 +279,34 @@ def rating_pairs(script_results: DataFrame) -> DataFrame:
     )
 
 
-def persuasion_effectiveness(pairs: DataFrame) -> DataFrame:
+def persuasion_effectiveness(script_results: DataFrame) -> DataFrame:
     """Per opening rating: calls, share with a second rating, mean shift.
 
-    Two aggregation levels replace the distinct counts: first per
-    (rating, call), then per rating, so no Expand of the pair rows is needed.
+    Equal to aggregating ``rating_pairs`` (each opening weighted by its
+    call's final answers) but without building the pairs: finals are first
+    folded to one row per call (count, and count and sum of 1-10 answers),
+    so a call with many answers never multiplies rows.  A later per-call
+    level replaces distinct counts, so no Expand is needed either.
     """
-    shift = rating_value("final_answer") - F.col("initial_rating")
-    per_call = pairs.groupBy("initial_rating", "call_result_id").agg(
-        F.max(F.col("final_answer").isNotNull().cast("int")).alias("has_final"),
-        F.sum(shift).alias("shift_sum"),
-        F.count(shift).alias("shift_n"),
+    q, a = F.col("question"), F.col("answer")
+    openings = script_results.where(
+        q.ilike(SCALE_QUESTION) & rating_in(a, *OPENING_RATINGS)
+    ).select("call_result_id", a.cast("int").alias("initial_rating"))
+    finals = (
+        script_results.where(q.ilike(FINAL_QUESTION_PATTERN))
+        .groupBy(F.col("call_result_id").alias("_call"))
+        .agg(
+            F.count("answer").alias("_finals"),
+            F.count(rating_value("answer")).alias("_scored"),
+            F.sum(rating_value("answer")).alias("_score_sum"),
+        )
+    )
+    joined = openings.join(finals, openings["call_result_id"] == finals["_call"], "left")
+    scored = F.coalesce(F.col("_scored"), F.lit(0))
+    per_call = joined.groupBy("initial_rating", "call_result_id").agg(
+        F.max(F.coalesce(F.col("_finals"), F.lit(0)) > 0).cast("int").alias("has_final"),
+        F.sum(F.coalesce(F.col("_score_sum"), F.lit(0)) - scored * F.col("initial_rating")).alias("shift_sum"),
+        F.sum(scored).alias("shift_n"),
     )
     return (
         per_call.groupBy("initial_rating")
@@ -303,7 +320,7 @@ def persuasion_effectiveness(pairs: DataFrame) -> DataFrame:
             "initial_rating",
             "total_ids",
             safe_rate(F.col("second_calls"), F.col("total_ids")).alias("second_id_rate"),
-            safe_rate(F.col("shift_sum"), F.col("shift_n")).alias("avg_id_shift"),
+            F.when(F.col("shift_n") > 0, safe_rate(F.col("shift_sum"), F.col("shift_n"))).alias("avg_id_shift"),
         )
         .orderBy(F.asc_nulls_last("initial_rating"))
     )

@@ -39,8 +39,8 @@ def call_report(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, s
     metrics.groupBy("state").sum("talking_to_correct_person_total").withColumnRenamed(
         "sum(talking_to_correct_person_total)", "talking_to_correct_person_total"
     ).write.mode("overwrite").parquet(paths["conversations_by_state"])
-    pairs = ops.rating_pairs(read_table(spark, data_dir, "script_results"))
-    ops.persuasion_effectiveness(pairs).write.mode("overwrite").parquet(paths["persuasion_effectiveness"])
+    persuasion = ops.persuasion_effectiveness(read_table(spark, data_dir, "script_results"))
+    persuasion.write.mode("overwrite").parquet(paths["persuasion_effectiveness"])
     return paths
 
 
@@ -77,7 +77,8 @@ def rating_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def persuasion_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.persuasion_effectiveness(rating_pairs(spark, data_dir))
+    configure_session(spark)
+    return ops.persuasion_effectiveness(read_table(spark, data_dir, "script_results"))
 
 
 def caller_login_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,7 +89,7 @@ def test_persuasion_counts_calls_and_weights_rows(spark):
          (1, "final_rating", "7"), (3, "support_scale", "4"), (3, "FINAL_RATING", "undecided")],
         SCRIPT_RESULTS,
     )
-    got = {r.initial_rating: r for r in calls.persuasion_effectiveness(calls.rating_pairs(sr)).collect()}
+    got = {r.initial_rating: r for r in calls.persuasion_effectiveness(sr).collect()}
     assert (got[3].total_ids, got[3].second_id_rate, got[3].avg_id_shift) == (2, 0.5, 3.0)
     assert (got[4].total_ids, got[4].second_id_rate, got[4].avg_id_shift) == (1, 1.0, None)
 
