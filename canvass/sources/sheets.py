@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from canvass.schemas import SHEET_ROWS
+from canvass.sources.tables import broadcast_if_small
 
 
 def _open_bytes(path: str) -> bytes:
@@ -71,3 +72,26 @@ def read_sheets(spark: SparkSession, location: str, suffix: str = ".csv") -> Dat
         return spark.createDataFrame([], SHEET_ROWS)
     one_per_task = files.repartitionByRange(count, "_idx").select("path", "source_id")
     return one_per_task.mapInPandas(_parse_files, SHEET_ROWS)
+
+
+def select_sources(grid: DataFrame, registry: DataFrame) -> DataFrame:
+    """Restrict the grid to registered sheets, tagging rows with the source's
+    registry position (``source_order``)."""
+    return grid.join(broadcast_if_small(registry.select("source_id", "source_order")), "source_id")
+
+
+def sheet_to_table(
+    grid: DataFrame, skip_rows: int, schema, key_cols: tuple[str, ...] = ("source_id", "row_no"),
+) -> DataFrame:
+    """Name and type a positional sheet: drop the first ``skip_rows`` rows,
+    then read cell ``i`` as field ``i`` of ``schema``.
+
+    Missing and empty cells are NULL; a cell that does not convert to its
+    field's type is NULL rather than failing the job.
+    """
+    cells = F.col("cells")
+    fields = [
+        F.nullif(F.get(cells, F.lit(i)), F.lit("")).try_cast(field.dataType).alias(field.name)
+        for i, field in enumerate(schema.fields)
+    ]
+    return grid.where(F.col("row_no") > skip_rows).select(*key_cols, *fields)

@@ -220,3 +220,14 @@ def test_classification_dedupe_and_patch(spark):
     assert new_master[5] == ("e3", "3333333333") and len(new_master) == 3
     stamped = {r.row_no for r in batch["ledger_rows"].collect()}
     assert stamped == {2, 3, 4, 5, 6, 7}
+
+
+def test_sheet_to_table_types_by_position(spark):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from canvass.sources.sheets import sheet_to_table
+
+    grid = _grid(spark, {"r": [["title"], ["First", "Total"], ["x"], ["Ann", "3"], ["Bo", "n/a"], ["", "7", "extra"]]})
+    schema = StructType([StructField("first_name", StringType()), StructField("total", LongType())])
+    got = [(r.row_no, r.first_name, r.total) for r in sheet_to_table(grid, 3, schema).orderBy("row_no").collect()]
+    assert got == [(4, "Ann", 3), (5, "Bo", None), (6, None, 7)]
