@@ -12,7 +12,6 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from canvass.functions.text import normalize_email, normalize_phone
 from canvass.functions.time import date_literal, days_since, ntz_literal, render_joined
@@ -71,20 +70,26 @@ def hub_participations(participations: DataFrame, hub_events: DataFrame, hubs: D
     return joined.select("hub", *PARTICIPATION_COLUMNS)
 
 
-def newest_version_order() -> list[Column]:
-    """Newest first: latest created_date, then attended true/false/NULL, then the
-    greatest remaining columns."""
+def newest_version_key() -> Column:
+    """Sort key of a version, greatest = newest: latest created_date (NULL
+    lowest), then attended true/false/NULL, then the remaining columns."""
     attended_rank = F.when(F.col("attended"), 2).when(~F.col("attended"), 1).otherwise(0)
     rest = [c for c in PARTICIPATION_COLUMNS if c not in ("id", "created_date", "attended")]
-    return [F.col("created_date").desc_nulls_last(), attended_rank.desc()] + [
-        F.col(c).desc_nulls_last() for c in rest
-    ]
+    return F.struct(F.col("created_date"), attended_rank, *[F.col(c) for c in rest])
 
 
 def latest_versions(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep the newest version per ``keys`` (planned as a per-key top-1)."""
-    w = Window.partitionBy(*keys).orderBy(*newest_version_order())
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    """Keep the newest version per ``keys``.
+
+    Planned as an aggregation (``max_by`` over the version key) rather than a
+    window, so it combines partially before the shuffle and a key with very
+    many versions never lands whole in one task.  Versions with equal keys
+    are equal in every column, so which one wins does not matter.
+    """
+    cols = df.columns
+    payload = F.struct(*[F.col(c) for c in cols if c not in keys])
+    newest = df.groupBy(*keys).agg(F.max_by(payload, newest_version_key()).alias("_v"))
+    return newest.select(*keys, "_v.*").select(*cols)
 
 
 def latest_signups(hub_parts: DataFrame) -> DataFrame:

@@ -4,9 +4,9 @@ Each micro-batch (``foreachBatch``):
 
 1. keeps the batch's form-sheet rows (sources absent from the contact-sheet
    registry) in a raw folder, one sub-folder per batch;
-2. rebuilds the outbox rows of the forms the batch touched from all raw
-   rows seen so far, so a header arriving after its data rows still
-   releases them;
+2. builds outbox rows for the batch's own rows, using the header columns of
+   every form seen so far, plus the earlier rows of any form whose header
+   arrived only now, so a late header still releases its data rows;
 3. drops rows already emitted by earlier batches and appends the rest as
    the batch's own outbox sub-folder.
 
@@ -45,14 +45,19 @@ def start_welcome_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        forms = ops.form_rows(batch, registry)
+        forms = ops.form_rows(batch, registry).dropDuplicates(["source_id", "row_no"])
         forms.write.mode("overwrite").parquet(_batch_path(raw_root, batch_id))
         seen = session.read.option("basePath", raw_root).parquet(raw_root).where(
             F.col(BATCH_COLUMN) <= batch_id
         ).select("source_id", "row_no", "cells")
-        touched = broadcast_if_small(forms.select("source_id").distinct())
-        rows_of_touched = seen.join(touched, "source_id", "left_semi").dropDuplicates(["source_id", "row_no"])
-        messages = ops.welcome_outbox(ops.form_responses(rows_of_touched), templates)
+        # Header columns of every form seen so far: one small row per form.
+        columns = ops.form_columns(seen.where(F.col("row_no") == ops.HEADER_ROW))
+        # Candidates: this batch's rows, plus earlier rows of forms whose
+        # header arrived only now (they could not be addressed before).
+        new_headers = forms.where(F.col("row_no") == ops.HEADER_ROW).select("source_id")
+        released = seen.join(broadcast_if_small(new_headers), "source_id", "left_semi")
+        candidates = forms.unionByName(released).dropDuplicates(["source_id", "row_no"])
+        messages = ops.welcome_outbox(ops.form_responses(candidates, columns), templates)
         if path_exists(session, outbox_root):
             sent = session.read.option("basePath", outbox_root).parquet(outbox_root).where(
                 F.col(BATCH_COLUMN) < batch_id
