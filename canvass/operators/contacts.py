@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from canvass.functions.text import blank_to_null, normalize_email, normalize_phone
 from canvass.functions.time import date_literal, format_stamp
 from canvass.operators.sequence import number_within
-from canvass.session import AS_OF
+from canvass.session import AS_OF, checkpoint_root
 from canvass.sources.tables import broadcast_if_small
 
 HEADER_ROW = 1
@@ -260,6 +260,7 @@ def consolidate_contacts(
     the matching joins run a single time and later steps never recompute
     them after a lost executor.
     """
+    checkpoint_root(registry.sparkSession)
     validation = validate_sources(registry, grid).cache()
     conformed = conform_contacts(grid, validation, bound=registry)
     # Checkpoints cut the lineage where a table feeds several branches (the

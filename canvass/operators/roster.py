@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from canvass.functions.text import normalize_email, normalize_phone
 from canvass.functions.time import date_literal, days_since, ntz_literal, render_joined
 from canvass.operators.sequence import number_within
-from canvass.session import AS_OF
+from canvass.session import AS_OF, checkpoint_root
 from canvass.sources.tables import broadcast_if_small
 
 PARTICIPATION_COLUMNS = [
@@ -240,6 +240,7 @@ def sync_rosters(
     check, so it is checkpointed once (it is one row per hub member, far
     smaller than the signup log it summarises).
     """
+    checkpoint_root(roster.sparkSession)
     signups = latest_signups(hub_participations(participations, hub_events, hubs))
     summary = attendance_summary(signups, as_of).checkpoint(eager=True)
     statuses = member_statuses(summary, as_of)

@@ -20,11 +20,13 @@ AS_OF = dt.datetime(2021, 6, 1, 0, 0, 0)
 
 
 def configure_session(spark: SparkSession) -> SparkSession:
-    """Pin UTC and keep adaptive execution (coalescing, skew joins) on."""
+    """Pin UTC, keep adaptive execution (coalescing, skew joins) on, and make
+    sure reliable checkpoints have a folder."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    checkpoint_root(spark)
     return spark
 
 
