@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from canvass.sources.folders import RunFolders
 from canvass.sources.sinks import append_log, latest_snapshot, read_log, write_snapshot
 from canvass.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _inputs(spark: SparkSession, data_dir: str):
     configure_session(spark)
@@ -74,6 +77,7 @@ def run_roster_sync(
     errored = errors.count()
     append_log(errors, folders.hub_errors)
     errors.unpersist()
+    log.info("roster sync wrote %s; %d errored hubs", path, errored)
     return path, errored
 
 

@@ -84,3 +84,23 @@ def test_consolidation_drains_and_keeps_every_master_row(spark, data_dir):
     assert out.select("row_no").distinct().count() == out.count()
     rounds = {r.rounds for r in out.select("rounds").distinct().collect()}
     assert len(rounds) == 1 and rounds.pop() >= 1
+
+
+def test_rerun_after_snapshot_without_ledger_inserts_nothing_twice(spark, data_dir):
+    from canvass.operators import contacts as ops
+    from canvass.plans.contacts import empty_ledger
+
+    registry = spark.read.parquet(f"{data_dir}/sheet_sources.parquet")
+    grid = spark.read.parquet(f"{data_dir}/sheet_rows.parquet")
+    master = spark.read.parquet(f"{data_dir}/master_contacts.parquet")
+    first = ops.consolidate_contacts(registry, grid, master, empty_ledger(spark))
+    new_master = first["master"].checkpoint(eager=True)
+    # The ledger write never happened: the rerun sees the same pending rows.
+    second = ops.consolidate_contacts(registry, grid, new_master, empty_ledger(spark))
+    inserted_first = first["deduped"].where("kept").select("source_id", "row_no")
+    inserted_again = second["deduped"].where("kept").select("source_id", "row_no")
+    assert inserted_first.count() > 0
+    assert inserted_again.intersect(inserted_first).count() == 0
+    keys = new_master.select(F.col("email").alias("k")).where("k IS NOT NULL")
+    again = second["master"].join(new_master.select("row_no"), "row_no", "left_anti")
+    assert again.join(keys, again["email"] == keys["k"]).count() == 0
