@@ -25,10 +25,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return scan_table(spark, f"{data_dir.rstrip('/')}/{name}.parquet", TABLES[name])
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, n) for n in names]
-
-
 # Dimension tables (hubs, sheet registry, templates) stay far below this.
 DEFAULT_BROADCAST_ROWS = 200_000
 

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from canvass.functions.text import normalize_email, normalize_phone
 from canvass.operators import calls, contacts, crm, roster
