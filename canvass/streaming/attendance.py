@@ -3,16 +3,18 @@
 Each micro-batch (``foreachBatch``):
 
 1. tags the new signup versions with their hubs (a join against the static
-   hub and event tables);
-2. merges them into the newest-version-per-(hub, signup) table, touching
-   only the signups in the batch;
-3. recomputes the summary rows of the (hub, email) groups those signups
-   belonged to before and after, and swaps them into the summary table.
-
-A late version therefore replaces the earlier one's contribution.  Both
-tables are written as versions numbered by batch, each computed from the
-versions of earlier batches only, so a replayed batch rewrites exactly what
-its first attempt wrote.
+   hub and event tables) and appends them to a versions log, one sub-folder
+   per batch; nothing already written is rewritten;
+2. finds the (hub, email) groups any version of the touched signups ever
+   belonged to; only these groups can change;
+3. recomputes those groups from the newest version of every signup that
+   ever had a version in them, and swaps them into the summary table.
+
+A late version therefore replaces the earlier one's contribution.  The
+summary is written as a version numbered by batch and computed from the
+versions of earlier batches only, and the batch's log sub-folder is
+overwritten on replay, so a replayed batch rewrites exactly what its first
+attempt wrote.
 """
 
 from __future__ import annotations
@@ -28,28 +30,29 @@ from canvass.session import AS_OF, configure_session, new_work_dir
 from canvass.sources.tables import read_table
 from canvass.streaming.sources import batch_version, latest_version, previous_version, stream_table
 
+BATCH_COLUMN = "batch_id"
 
-def _null_safe_keys(left: DataFrame, right: DataFrame, email_left: str, email_right: str):
-    return (left["hub"] == right["_a_hub"]) & left[email_left].eqNullSafe(right[email_right])
 
+def _in_groups(df: DataFrame, groups: DataFrame, email_col: str, how: str) -> DataFrame:
+    cond = (df["hub"] == groups["_g_hub"]) & df[email_col].eqNullSafe(groups["_g_email"])
+    return df.join(groups, cond, how)
 
-def merge_signup_batch(
-    batch_versions: DataFrame, previous_latest: DataFrame | None,
-) -> tuple[DataFrame, DataFrame]:
-    """(new newest-version table, (hub, email) groups whose summary must be
-    recomputed) for one batch of hub-tagged signup versions."""
+
+def affected_summary(versions: DataFrame, batch_versions: DataFrame, as_of: dt.datetime = AS_OF):
+    """(groups to replace, their recomputed summary rows) for one batch.
+
+    ``versions`` is every hub-tagged version seen so far, this batch's
+    included; ``batch_versions`` is this batch's alone.
+    """
     touched = batch_versions.select("hub", "id").distinct()
-    if previous_latest is not None:
-        old_touched = previous_latest.join(touched, ["hub", "id"], "left_semi")
-        kept = previous_latest.join(touched, ["hub", "id"], "left_anti")
-        candidates = old_touched.unionByName(batch_versions)
-    else:
-        kept, candidates = None, batch_versions
-    fresh = ops.latest_signups(candidates)
-    latest = fresh if kept is None else kept.unionByName(fresh)
-    emails = candidates.select(F.col("hub").alias("_a_hub"), F.col("user__email_address").alias("_a_email"))
-    affected = emails.distinct()
-    return latest, affected
+    touched_versions = versions.join(touched, ["hub", "id"], "left_semi")
+    groups = touched_versions.select(
+        F.col("hub").alias("_g_hub"), F.col("user__email_address").alias("_g_email")
+    ).distinct()
+    member_ids = _in_groups(versions, groups, "user__email_address", "left_semi").select("hub", "id").distinct()
+    newest = ops.latest_signups(versions.join(member_ids, ["hub", "id"], "left_semi"))
+    recomputed = ops.attendance_summary(_in_groups(newest, groups, "user__email_address", "left_semi"), as_of)
+    return groups, recomputed
 
 
 def start_attendance_stream(
@@ -60,26 +63,19 @@ def start_attendance_stream(
     """Start (or resume from ``out_dir``'s checkpoint) the streaming attendance summary."""
     configure_session(spark)
     parts = stream_table(spark, participations_location, PARTICIPATIONS, max_files_per_trigger)
-    latest_root, summary_root = f"{out_dir}/latest_signups", f"{out_dir}/summary"
+    log_root, summary_root = f"{out_dir}/versions", f"{out_dir}/summary"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         tagged = ops.hub_participations(batch, hub_events, hubs)
-        prev_latest_path = previous_version(session, latest_root, batch_id)
-        prev_summary_path = previous_version(session, summary_root, batch_id)
-        prev_latest = session.read.parquet(prev_latest_path) if prev_latest_path else None
-        prev_summary = session.read.parquet(prev_summary_path) if prev_summary_path else None
-        latest, affected = merge_signup_batch(tagged, prev_latest)
-        latest_path = batch_version(latest_root, batch_id)
-        latest.write.mode("overwrite").parquet(latest_path)
-        latest = session.read.parquet(latest_path)
-        regroup = latest.join(
-            affected, _null_safe_keys(latest, affected, "user__email_address", "_a_email"), "left_semi"
-        )
-        recomputed = ops.attendance_summary(regroup, as_of)
-        if prev_summary is not None:
-            kept = prev_summary.join(affected, _null_safe_keys(prev_summary, affected, "email", "_a_email"),
-                                     "left_anti")
+        tagged.write.mode("overwrite").parquet(f"{log_root}/{BATCH_COLUMN}={batch_id}")
+        logged = session.read.option("basePath", log_root).parquet(log_root)
+        versions = logged.where(F.col(BATCH_COLUMN) <= batch_id).drop(BATCH_COLUMN)
+        this_batch = logged.where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
+        groups, recomputed = affected_summary(versions, this_batch, as_of)
+        prev_path = previous_version(session, summary_root, batch_id)
+        if prev_path:
+            kept = _in_groups(session.read.parquet(prev_path), groups, "email", "left_anti")
             summary = kept.unionByName(recomputed)
         else:
             summary = recomputed
