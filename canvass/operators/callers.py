@@ -105,3 +105,23 @@ def line_day_scorecard(base: DataFrame, shifts: DataFrame) -> DataFrame:
         "avg_dials_per_caller",
         safe_rate(F.col("dials"), F.col("total_callers")).alias("dials_per_caller"),
     )
+
+
+def caller_retention_by_week(shifts: DataFrame) -> DataFrame:
+    """Per calendar week (starting Monday): callers who worked a shift, how many
+    of them worked again the following week, and that share.
+
+    Emails compare exactly.  Each caller-week is one row before the
+    self-join on (email, next week), so the join never fans out.
+    """
+    weeks = shifts.select("email", F.trunc("date", "week").alias("week")).distinct()
+    following = weeks.select(F.col("email").alias("_e"), F.date_sub("week", 7).alias("_prev"))
+    joined = weeks.join(
+        following, (weeks["email"] == following["_e"]) & (weeks["week"] == following["_prev"]), "left"
+    )
+    return (
+        joined.groupBy("week")
+        .agg(F.count("*").alias("callers"), F.count("_e").alias("returned_next_week"))
+        .withColumn("retention_rate", safe_rate(F.col("returned_next_week"), F.col("callers")))
+        .orderBy("week")
+    )

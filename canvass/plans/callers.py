@@ -40,3 +40,7 @@ def ready_minutes_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_ready_minutes_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_ready_minutes_quantiles(_shifts(spark, data_dir))
+
+
+def caller_retention_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.caller_retention_by_week(_shifts(spark, data_dir))

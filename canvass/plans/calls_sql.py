@@ -215,3 +215,11 @@ SELECT CASE WHEN c.dials IS NOT NULL THEN c.date_called ELSE m.d END AS date_cal
   m.avg_dials_per_caller, CAST(c.dials AS DOUBLE) / NULLIF(m.total_callers, 0) AS dials_per_caller
 FROM c FULL OUTER JOIN m ON c.date_called = m.d AND c.service_account = m.line
 """
+
+CALLER_RETENTION_BY_WEEK_SQL = """
+WITH w AS (SELECT DISTINCT email, CAST(date_trunc('week', date) AS DATE) AS week FROM callers)
+SELECT a.week, CAST(count(*) AS BIGINT) AS callers, CAST(count(b.email) AS BIGINT) AS returned_next_week,
+  CAST(count(b.email) AS DOUBLE) / count(*) AS retention_rate
+FROM w a LEFT JOIN w b ON b.email = a.email AND b.week = a.week + INTERVAL 7 DAY
+GROUP BY a.week ORDER BY a.week
+"""
