@@ -2,8 +2,8 @@
 
 Rows (master rows and sheet rows) and keys (email or phone) form a
 bipartite graph.  Each round pushes the smallest row label through every key
-and back (two hops), all as grouped minima; rounds repeat until no label
-changes.  Every round's labels are written under the checkpoint folder, so
+and back (two hops) as grouped minima, then shortcuts each label to its
+label's label; rounds repeat until no label changes.  Every round's labels are written under the checkpoint folder, so
 lineage stays one round deep and a lost executor recomputes one round only.
 """
 
@@ -45,16 +45,26 @@ def contact_nodes(master: DataFrame, conformed: DataFrame) -> tuple[DataFrame, D
 
 
 def connected_labels(nodes: DataFrame, edges: DataFrame, work_dir: str, max_rounds: int = 100) -> DataFrame:
-    """Smallest node of each node's component, by iterated min-label propagation."""
+    """Smallest node of each node's component.
+
+    Each round pushes the smallest label through every key and back, then
+    lets each node adopt its label's own label (pointer jumping), so long
+    chains settle in about log2(length) rounds instead of length / 2.
+    """
     edges = persist_table(edges, f"{work_dir}/edges")
     labels = persist_table(nodes.select("node", F.col("node").alias("label")), f"{work_dir}/labels-0")
     for rnd in range(1, max_rounds + 1):
         key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
         via_keys = edges.join(key_min, "key").groupBy("node").agg(F.min("key_label").alias("via"))
-        nxt = labels.join(via_keys, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("via"), F.col("label"))).alias("label"),
-            (F.col("via").isNotNull() & (F.col("via") < F.col("label"))).alias("_moved"),
+        stepped = labels.join(via_keys, "node", "left").select(
+            "node", "label", F.least(F.col("label"), F.coalesce(F.col("via"), F.col("label"))).alias("step"),
         )
+        hop = stepped.select(F.col("node").alias("_target"), F.col("step").alias("_jump"))
+        nxt = stepped.join(hop, stepped["step"] == hop["_target"], "left").select(
+            "node",
+            F.least(F.col("step"), F.coalesce(F.col("_jump"), F.col("step"))).alias("new_label"),
+            "label",
+        ).select("node", F.col("new_label").alias("label"), (F.col("new_label") < F.col("label")).alias("_moved"))
         nxt = persist_table(nxt, f"{work_dir}/labels-{rnd}")
         moved = nxt.where(F.col("_moved")).limit(1).count()
         labels = nxt.select("node", "label")

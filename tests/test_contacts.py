@@ -104,3 +104,17 @@ def test_rerun_after_snapshot_without_ledger_inserts_nothing_twice(spark, data_d
     keys = new_master.select(F.col("email").alias("k")).where("k IS NOT NULL")
     again = second["master"].join(new_master.select("row_no"), "row_no", "left_anti")
     assert again.join(keys, again["email"] == keys["k"]).count() == 0
+
+
+def test_identity_clusters_settle_on_a_long_chain(spark):
+    from canvass.operators.identity import contact_identity_clusters
+
+    # Made-up chain: each master row shares one key with the row before it and
+    # the other key with the row after it, alternating email and phone.
+    n = 40
+    rows = [(i, "f", "l", f"e{(i + 1) // 2}@x.org", f"555{i // 2:07d}") for i in range(n)]
+    master = spark.createDataFrame(rows, "row_no long, first_name string, last_name string, email string, phone string")
+    conformed = spark.createDataFrame([], "source_id string, row_no long, email string, phone string")
+    got = contact_identity_clusters(master, conformed).collect()
+    assert len(got) == n
+    assert {(r.cluster_source_id, r.cluster_row_no) for r in got} == {("master", 0)}
