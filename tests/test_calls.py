@@ -68,3 +68,15 @@ def test_ready_minute_quantiles_within_one_percent_of_rank(spark, data_dir):
             target = max(1, math.ceil(q * n))  # nearest-rank position, 1-based
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_dials_reconcile_across_grains(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    metrics = jobs.call_metrics_lazy(spark, data_dir).agg(F.sum("dials")).first()[0]
+    phonebank = jobs.results_by_phonebank(spark, data_dir).agg(F.sum("dials")).first()[0]
+    total = jobs.program_totals(spark, data_dir).first().dials
+    states = jobs.conversations_by_state(spark, data_dir).agg(F.sum("talking_to_correct_person_total")).first()[0]
+    talked = jobs.program_totals(spark, data_dir).first().talking_to_correct_person_total
+    assert metrics == phonebank == total
+    assert states == talked
