@@ -3,8 +3,9 @@
 Rows (master rows and sheet rows) and keys (email or phone) form a
 bipartite graph.  Each round pushes the smallest row label through every key
 and back (two hops) as grouped minima, then shortcuts each label to its
-label's label; rounds repeat until no label changes.  Every round's labels are written under the checkpoint folder, so
-lineage stays one round deep and a lost executor recomputes one round only.
+label's label; rounds repeat until no label changes.  Every round's labels
+are written under the checkpoint folder, so lineage stays one round deep and
+a lost executor recomputes one round only.
 """
 
 from __future__ import annotations
