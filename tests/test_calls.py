@@ -80,3 +80,19 @@ def test_dials_reconcile_across_grains(spark, data_dir):
     talked = jobs.program_totals(spark, data_dir).first().talking_to_correct_person_total
     assert metrics == phonebank == total
     assert states == talked
+
+
+def test_metrics_ignore_input_order_and_partitioning(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from canvass.operators import calls as ops
+    from tests.oracle import rows_of
+
+    calls_df = spark.read.parquet(f"{small_dir}/call_results.parquet")
+    answers = spark.read.parquet(f"{small_dir}/script_results.parquet")
+    plain = ops.call_metrics(ops.call_base(calls_df, answers)).toPandas()
+    shuffled = ops.call_metrics(ops.call_base(
+        calls_df.orderBy(F.rand(7)).repartition(7), answers.orderBy(F.rand(3)).repartition(5)
+    )).toPandas()
+    cols = list(plain.columns)
+    assert rows_of(plain, cols) == rows_of(shuffled, cols)
