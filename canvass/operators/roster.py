@@ -321,3 +321,13 @@ def roster_master_overlap(roster: DataFrame, master: DataFrame) -> DataFrame:
         F.count_if(p_hit).alias("by_phone"),
         F.count_if(e_hit | p_hit).alias("either"),
     )
+
+
+def hub_growth_funnel(statuses: DataFrame) -> DataFrame:
+    """Per hub and join month: members who joined, those who attended at least
+    once, and those active as of the run (from the classified summary)."""
+    return statuses.groupBy("hub", F.trunc("date_joined", "month").alias("month")).agg(
+        F.count("*").alias("joined"),
+        F.count_if(F.col("total_attendances") > 0).alias("attended_once"),
+        F.count_if(F.col("status") == ACTIVE).alias("active"),
+    )

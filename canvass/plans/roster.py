@@ -144,3 +144,7 @@ def latest_roster(spark: SparkSession, folders: RunFolders) -> DataFrame | None:
 
 def read_hub_errors(spark: SparkSession, folders: RunFolders) -> DataFrame:
     return read_log(spark, folders.hub_errors)
+
+
+def hub_growth_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.hub_growth_funnel(member_statuses(spark, data_dir))

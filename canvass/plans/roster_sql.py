@@ -133,3 +133,10 @@ SELECT hub, CAST(count(*) AS BIGINT) AS members,
   CAST(count(*) FILTER (WHERE coalesce(e, false) OR coalesce(p, false)) AS BIGINT) AS either
 FROM f GROUP BY hub
 """
+
+HUB_GROWTH_FUNNEL_SQL = f"""
+SELECT hub, CAST(date_trunc('month', date_joined) AS DATE) AS month, CAST(count(*) AS BIGINT) AS joined,
+  CAST(count(*) FILTER (WHERE total_attendances > 0) AS BIGINT) AS attended_once,
+  CAST(count(*) FILTER (WHERE status = 'Active Member') AS BIGINT) AS active
+FROM ({MEMBER_STATUSES_SQL}) GROUP BY ALL
+"""

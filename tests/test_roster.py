@@ -21,6 +21,7 @@ CASES = [
     (jobs.event_attendance, sql.EVENT_ATTENDANCE_SQL),
     (jobs.signup_trend_by_month, sql.SIGNUP_TREND_BY_MONTH_SQL),
     (jobs.roster_master_overlap, sql.ROSTER_MASTER_OVERLAP_SQL),
+    (jobs.hub_growth_funnel, sql.HUB_GROWTH_FUNNEL_SQL),
 ]
 
 
