@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from canvass.operators import contacts as contact_ops
@@ -17,8 +20,11 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGro
 LOOP_JOINS = ("BroadcastNestedLoopJoin", "CartesianProduct")
 
 
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+def _plan(df, mode: str = "simple") -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode=mode)
+    return out.getvalue()
 
 
 def _roster(spark, d):
@@ -53,9 +59,9 @@ def test_no_python_and_no_loop_joins(spark, small_dir, name):
 
 def test_call_report_scans_each_log_once_with_pruned_columns(spark, small_dir):
     df = call_jobs.call_metrics_lazy(spark, small_dir)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("script_results.parquet") == 1
-    assert plan.count("call_results.parquet") == 1
-    formatted = df._jdf.queryExecution().explainString(
-        df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
-    assert "caller_login" not in formatted.split("ReadSchema: struct<id:bigint,")[1].split(">")[0]
+    formatted = _plan(df, "formatted")
+    assert sum(1 for line in formatted.splitlines() if line.startswith("(") and "Scan parquet" in line) == 2
+    assert formatted.count("script_results.parquet]") == 1
+    assert formatted.count("call_results.parquet]") == 1
+    call_schema = formatted.split("ReadSchema: struct<id:bigint,")[1].split(">")[0]
+    assert "caller_login" not in call_schema and "result" not in call_schema
