@@ -44,3 +44,26 @@ def approx_ready_minutes_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 def caller_retention_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.caller_retention_by_week(_shifts(spark, data_dir))
+
+
+def caller_report(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Write the shift table and every caller report under ``out_dir``.
+
+    Logins are folded into shifts once; the reports are aggregations of the
+    written shift table, so the login log is scanned a single time.
+    """
+    paths = {name: f"{out_dir}/{name}" for name in (
+        "caller_shifts", "caller_metrics", "shifts_by_date", "top_callers", "returner_histogram",
+        "ready_minutes_by_date", "approx_ready_minutes_quantiles", "caller_retention_by_week")}
+    _shifts(spark, data_dir).write.mode("overwrite").parquet(paths["caller_shifts"])
+    shifts = spark.read.parquet(paths["caller_shifts"])
+    reports = {
+        "caller_metrics": ops.caller_metrics, "shifts_by_date": ops.shifts_by_date,
+        "top_callers": ops.top_callers, "returner_histogram": ops.returner_histogram,
+        "ready_minutes_by_date": ops.ready_minutes_by_date,
+        "approx_ready_minutes_quantiles": ops.approx_ready_minutes_quantiles,
+        "caller_retention_by_week": ops.caller_retention_by_week,
+    }
+    for name, build in reports.items():
+        build(shifts).write.mode("overwrite").parquet(paths[name])
+    return paths

@@ -96,3 +96,16 @@ def test_metrics_ignore_input_order_and_partitioning(spark, small_dir):
     )).toPandas()
     cols = list(plain.columns)
     assert rows_of(plain, cols) == rows_of(shuffled, cols)
+
+
+def test_caller_report_writes_every_report(spark, data_dir):
+    import tempfile
+
+    from tests.oracle import rows_of
+
+    paths = caller_jobs.caller_report(spark, data_dir, tempfile.mkdtemp(prefix="caller-report-"))
+    for name in ("caller_metrics", "top_callers", "returner_histogram", "caller_retention_by_week"):
+        written = spark.read.parquet(paths[name]).toPandas()
+        lazy = getattr(caller_jobs, name)(spark, data_dir).toPandas()
+        cols = list(lazy.columns)
+        assert rows_of(written[cols], cols) == rows_of(lazy, cols)
