@@ -4,7 +4,7 @@ Each micro-batch (``foreachBatch``):
 
 1. tags the new signup versions with their hubs (a join against the static
    hub and event tables) and appends them to a versions log, one sub-folder
-   per batch; nothing already written is rewritten;
+   per batch and hub; nothing already written is rewritten;
 2. finds the (hub, email) groups any version of the touched signups ever
    belonged to; only these groups can change;
 3. recomputes those groups from the newest version of every signup that
@@ -23,6 +23,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from canvass.operators import roster as ops
 from canvass.schemas import PARTICIPATIONS
@@ -31,6 +32,11 @@ from canvass.sources.tables import read_table
 from canvass.streaming.sources import batch_version, latest_version, previous_version, stream_table
 
 BATCH_COLUMN = "batch_id"
+# The versions log is partitioned by batch and hub, so lookups of the touched
+# signups and groups prune to their hubs' folders (dynamic partition pruning).
+LOG_SCHEMA = StructType(
+    list(PARTICIPATIONS.fields) + [StructField("hub", StringType()), StructField(BATCH_COLUMN, LongType())]
+)
 
 
 def _in_groups(df: DataFrame, groups: DataFrame, email_col: str, how: str) -> DataFrame:
@@ -68,8 +74,8 @@ def start_attendance_stream(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         tagged = ops.hub_participations(batch, hub_events, hubs)
-        tagged.write.mode("overwrite").parquet(f"{log_root}/{BATCH_COLUMN}={batch_id}")
-        logged = session.read.option("basePath", log_root).parquet(log_root)
+        tagged.write.mode("overwrite").partitionBy("hub").parquet(f"{log_root}/{BATCH_COLUMN}={batch_id}")
+        logged = session.read.schema(LOG_SCHEMA).option("basePath", log_root).parquet(log_root)
         versions = logged.where(F.col(BATCH_COLUMN) <= batch_id).drop(BATCH_COLUMN)
         this_batch = logged.where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
         groups, recomputed = affected_summary(versions, this_batch, as_of)
