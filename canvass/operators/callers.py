@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from canvass.functions.measures import safe_rate
 from canvass.operators.calls import call_counts, with_rates
+from canvass.operators.sequence import number_within
 
 SHIFT_KEYS = ["email", "date", "service_account"]
 
@@ -125,3 +126,24 @@ def caller_retention_by_week(shifts: DataFrame) -> DataFrame:
         .withColumn("retention_rate", safe_rate(F.col("returned_next_week"), F.col("callers")))
         .orderBy("week")
     )
+
+
+def caller_shift_gaps(shifts: DataFrame) -> DataFrame:
+    """Per caller email: shifts worked (distinct dates), the mean and longest
+    gap in days between consecutive shift dates, and the last shift date.
+
+    Consecutive dates are paired by numbering each caller's dates
+    (range-partitioned, so the shared dialer login never sits in one task)
+    and joining number n to n + 1, a one-to-one equi-join.
+    """
+    days = shifts.select("email", "date").distinct()
+    numbered = number_within(days, ["email"], [F.col("date").asc()], "n")
+    nxt = numbered.select(F.col("email").alias("_e"), (F.col("n") - 1).alias("_n"), F.col("date").alias("_next"))
+    pairs = numbered.join(nxt, (F.col("email") == F.col("_e")) & (F.col("n") == F.col("_n")), "left")
+    gap = F.datediff("_next", "date")
+    return pairs.groupBy("email").agg(
+        F.count("*").alias("shift_days"),
+        F.avg(gap).alias("mean_gap_days"),
+        F.max(gap).cast("int").alias("max_gap_days"),
+        F.max("date").alias("last_shift"),
+    )

@@ -67,3 +67,7 @@ def caller_report(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str,
     for name, build in reports.items():
         build(shifts).write.mode("overwrite").parquet(paths[name])
     return paths
+
+
+def caller_shift_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.caller_shift_gaps(_shifts(spark, data_dir))

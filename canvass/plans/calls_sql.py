@@ -223,3 +223,11 @@ SELECT a.week, CAST(count(*) AS BIGINT) AS callers, CAST(count(b.email) AS BIGIN
 FROM w a LEFT JOIN w b ON b.email = a.email AND b.week = a.week + INTERVAL 7 DAY
 GROUP BY a.week ORDER BY a.week
 """
+
+CALLER_SHIFT_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT email, date FROM callers),
+g AS (SELECT email, date, date_diff('day', date, lead(date) OVER (PARTITION BY email ORDER BY date)) AS gap FROM d)
+SELECT email, CAST(count(*) AS BIGINT) AS shift_days, avg(gap) AS mean_gap_days,
+  CAST(max(gap) AS INTEGER) AS max_gap_days, max(date) AS last_shift
+FROM g GROUP BY email
+"""

@@ -30,6 +30,7 @@ CASES = [
     (caller_jobs.returner_histogram, sql.RETURNER_HISTOGRAM_SQL),
     (caller_jobs.ready_minutes_by_date, sql.READY_MINUTES_BY_DATE_SQL),
     (caller_jobs.caller_retention_by_week, sql.CALLER_RETENTION_BY_WEEK_SQL),
+    (caller_jobs.caller_shift_gaps, sql.CALLER_SHIFT_GAPS_SQL),
 ]
 
 
