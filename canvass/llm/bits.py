@@ -6,26 +6,26 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BITS = 24
+BITS = 26
 
 
-def slot(key: Column) -> Column:
-    """The bit that stands for ``key``."""
-    return F.shiftrightunsigned(F.xxhash64(key), 64 - BITS)
+def slot(key_hash: Column) -> Column:
+    """The bit that stands for a key, from the key's 64-bit hash."""
+    return F.shiftrightunsigned(key_hash, 64 - BITS)
 
 
-def key_bitmap(df: DataFrame, key: str) -> np.ndarray:
-    """One bit per key slot (2 MB in all, whatever the number of keys).
+def slot_bitmap(slots: DataFrame) -> np.ndarray:
+    """One bit for each value of the column ``slot`` (8 MB in all, whatever the number of keys).
 
     An absent bit proves that the key is absent; a set bit may be a chance hit.
     """
-    words = df.select(slot(F.col(key)).alias("s")).groupBy(F.shiftright("s", 6).alias("w")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(s & 63 as int))")).alias("bits")
-    ).toPandas()
+    words = slots.groupBy(F.shiftright("slot", 6).alias("w")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow()
     bitmap = np.zeros(1 << (BITS - 6), np.uint64)
-    bitmap[words["w"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    bitmap[words.column("w").to_numpy()] = words.column("bits").to_numpy().view(np.uint64)
     return bitmap
 
 
 def in_bitmap(bitmap: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    slots = slots.astype(np.int64)
     return (bitmap[slots >> 6] >> (slots & 63).astype(np.uint64)) & np.uint64(1) == 1

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.llm.bits import in_bitmap, key_bitmap, slot
+from canvass.llm.bits import BITS, in_bitmap, slot, slot_bitmap
 from canvass.llm.components import components
 from canvass.llm.tokens import gram_hashes, mix, word_hashes
 from canvass.session import configure_session, new_work_dir, persist_table
@@ -100,8 +100,11 @@ def _frequencies(described: DataFrame) -> np.ndarray:
     return np.concatenate([np.frombuffer(r["counts"], np.uint32) for r in sorted(rows, key=lambda r: r["block"])])
 
 
-def _prefixes(words: int, percent: int, frequencies):
-    """The rarest n-grams of every set: enough that two similar sets must share one."""
+def _prefixes(words: int, percent: int, frequencies, repeated=None):
+    """The rarest n-grams of every set: enough that two similar sets must share one.
+
+    With a bitmap of ``repeated`` n-grams, the others stay at home.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = frequencies.value
@@ -115,14 +118,19 @@ def _prefixes(words: int, percent: int, frequencies):
                 seen.add(key)
                 length = n - -(-percent * n // 100) + 1
                 order = np.lexsort((grams, counts[grams >> np.uint64(64 - COUNT_BITS)]))
-                out.append((grams[order[:length]], key, n))
+                first = grams[order[:length]]
+                places = np.arange(length, dtype=np.int32)
+                if repeated is not None:
+                    shared = in_bitmap(repeated.value, first >> np.uint64(64 - BITS))
+                    first, places = first[shared], places[shared]
+                out.append((first, places, key, n))
             if out:
-                lengths = [len(g) for g, _, _ in out]
+                lengths = [len(g) for g, _, _, _ in out]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([g for g, _, _ in out]).view(np.int64)),
-                     pa.array(np.repeat([k for _, k, _ in out], lengths)),
-                     pa.array(np.repeat([n for _, _, n in out], lengths).astype(np.int32)),
-                     pa.array(np.concatenate([np.arange(x) for x in lengths]).astype(np.int32))],
+                    [pa.array(np.concatenate([g for g, _, _, _ in out]).view(np.int64)),
+                     pa.array(np.repeat([k for _, _, k, _ in out], lengths)),
+                     pa.array(np.repeat([n for _, _, _, n in out], lengths).astype(np.int32)),
+                     pa.array(np.concatenate([p for _, p, _, _ in out]))],
                     names=["gram", "set_id", "size", "place"])
 
     return run
@@ -195,17 +203,22 @@ class _Join:
             "doc_id long, set_id long, size long, profile binary, block int, counts binary"), "described")
         self.members = described.where("block IS NULL").select("doc_id", "set_id", "size")
         frequencies = self.spark.sparkContext.broadcast(_frequencies(described))
-        postings = self.docs.select("text").mapInArrow(
-            _prefixes(words, percent, frequencies), "gram long, set_id long, size int, place int")
-        repeated = postings.groupBy("gram").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+        texts, schema = self.docs.select("text"), "gram long, set_id long, size int, place int"
+        repeated = self._keep(
+            texts.mapInArrow(_prefixes(words, percent, frequencies), schema)
+            .groupBy("gram").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+            .where("low < high").select("gram"), "repeated")
+        shared = self.spark.sparkContext.broadcast(slot_bitmap(repeated.select(slot(F.col("gram")).alias("slot"))))
         self.postings = self._keep(
-            postings.join(repeated.where("low < high").select("gram"), "gram").distinct(), "postings")
+            texts.mapInArrow(_prefixes(words, percent, frequencies, shared), schema)
+            .join(repeated, "gram").distinct(), "postings")
         self.sets = self._keep(
             described.where("set_id IS NOT NULL")
             .join(self.postings.select("set_id").distinct(), "set_id", "left_semi")
             .groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("profile").alias("profile")), "sets")
-        bitmap = self.spark.sparkContext.broadcast(key_bitmap(self.sets, "doc_id"))
-        texts = self.docs.withColumn("_slot", slot(F.col("doc_id"))).mapInArrow(_pick(bitmap), "doc_id long, text string")
+        bitmap = self.spark.sparkContext.broadcast(slot_bitmap(
+            self.sets.select(slot(F.xxhash64("doc_id")).alias("slot"))))
+        texts = self.docs.withColumn("_slot", slot(F.xxhash64("doc_id"))).mapInArrow(_pick(bitmap), "doc_id long, text string")
         self.texts = self._keep(
             texts.join(self.sets.select("doc_id"), "doc_id", "left_semi").select("text")
             .mapInArrow(_with_set_id(words), "set_id long, text string").dropDuplicates(["set_id"]), "texts")
@@ -257,7 +270,7 @@ class _Join:
             if not rows:
                 return roots
             turn += 1
-            if pairs <= 4 * rows:
+            if pairs <= 16 * rows:
                 break
             # Another member for each n-gram, so that a set missed by one star meets others.
             star = left.groupBy("gram").agg(F.min_by(F.struct("set_id", "root"), F.xxhash64("set_id", "gram", F.lit(turn))).alias("s"))
