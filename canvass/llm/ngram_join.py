@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from canvass.llm.bits import BITS, in_bitmap, slot, slot_bitmap
 from canvass.llm.components import components
-from canvass.llm.tokens import gram_hashes, mix, word_hashes
+from canvass.llm.counting import as_blocks, total_counts
+from canvass.llm.tokens import gram_hashes, mix, word_chunks
 from canvass.session import configure_session, new_work_dir, persist_table
 from canvass.sources.tables import scan_table
 
@@ -36,15 +37,14 @@ SIMILARITY_PERCENT = 80
 # Frequencies are counted in a fixed number of hash buckets: 4 MB for any corpus.
 # Sharing a bucket only changes the order of n-grams, never which pairs are found.
 COUNT_BITS = 20
-COUNT_BLOCKS = 64
 # Bins of the suffix filter: sets are compared by how many n-grams fall in each.
 PROFILE_BINS = 32
 
 
 def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """The sorted distinct n-gram hashes of every text."""
-    for _, bounds, hashes in word_hashes(texts):
-        grams, at = gram_hashes(hashes, bounds, words)
+    for chunk in word_chunks(texts):
+        grams, at = gram_hashes(chunk.hashes(), chunk.bounds, words)
         for k in range(len(at) - 1):
             yield np.unique(grams[at[k]:at[k + 1]])
 
@@ -71,35 +71,15 @@ def _describe(words: int):
                 [batch.column("doc_id"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
                  pa.array(profiles, pa.binary()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
                 names=["doc_id", "set_id", "size", "profile", "block", "counts"])
-        parts = counts.reshape(COUNT_BLOCKS, -1)
-        none = pa.nulls(COUNT_BLOCKS, pa.int64())
+        blocks = as_blocks(counts)
+        none = pa.nulls(len(blocks), pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [none, none, none, pa.nulls(COUNT_BLOCKS, pa.binary()), pa.array(range(COUNT_BLOCKS), pa.int32()),
-             pa.array([p.tobytes() for p in parts], pa.binary())],
+            [none, none, none, pa.nulls(len(blocks), pa.binary()), *blocks.columns],
             names=["doc_id", "set_id", "size", "profile", "block", "counts"])
 
     return run
 
 
-def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts"), strict=True):
-            part = np.frombuffer(counts.as_buffer(), np.uint32).astype(np.uint64)
-            sums[block] = sums[block] + part if block in sums else part
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(list(sums), pa.int32()),
-         pa.array([np.minimum(v, 2**32 - 1).astype(np.uint32).tobytes() for v in sums.values()], pa.binary())],
-        names=["block", "counts"])
-
-
-def _frequencies(described: DataFrame) -> np.ndarray:
-    """N-gram counts by hash bucket over the whole corpus."""
-    blocks = described.where("block IS NOT NULL").select("block", "counts").repartition(COUNT_BLOCKS, "block")
-    rows = blocks.mapInArrow(_add_counts, "block int, counts binary").collect()
-    return np.concatenate([np.frombuffer(r["counts"], np.uint32) for r in sorted(rows, key=lambda r: r["block"])])
-
-
 def _prefixes(words: int, percent: int, frequencies, repeated=None):
     """The rarest n-grams of every set: enough that two similar sets must share one.
 
@@ -202,7 +182,7 @@ class _Join:
             _describe(words),
             "doc_id long, set_id long, size long, profile binary, block int, counts binary"), "described")
         self.members = described.where("block IS NULL").select("doc_id", "set_id", "size")
-        frequencies = self.spark.sparkContext.broadcast(_frequencies(described))
+        frequencies = self.spark.sparkContext.broadcast(total_counts(described.where("block IS NOT NULL"), 1 << COUNT_BITS))
         texts, schema = self.docs.select("text"), "gram long, set_id long, size int, place int"
         repeated = self._keep(
             texts.mapInArrow(_prefixes(words, percent, frequencies), schema)

@@ -56,35 +56,49 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat, bounds
 
 
-def word_hashes(texts: pa.Array, lower: bool = True) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yield (first text, word bounds of each text, hash of every word) in bounded chunks."""
-    flat, bounds = text_bytes(texts)
-    table = _BYTE_LOWER if lower else _BYTE
-    first = 0
-    while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + CHUNK_BYTES, "right")) - 1)
-        part = flat[bounds[first]:bounds[last]]
-        edges = bounds[first:last + 1] - bounds[first]
-        if not len(part):
-            yield first, np.zeros(last - first + 1, np.int64), np.zeros(0, np.uint64)
-            first = last
-            continue
+class WordChunk:
+    """The words of some consecutive texts: bounds per text, byte positions, and hashes on demand."""
+
+    def __init__(self, first: int, part: np.ndarray, edges: np.ndarray, lower: bool):
+        self.first, self.edges = first, edges
         word = ~_SPACE[part]
-        begins = word.copy()
+        begins, stops = word.copy(), word.copy()
         begins[1:] &= ~word[:-1]
+        stops[:-1] &= ~word[1:]
         inner = edges[(edges > 0) & (edges < len(part))]
         begins[inner] = word[inner]
-        stops = word.copy()
-        stops[:-1] &= ~word[1:]
         stops[inner - 1] = word[inner - 1]
-        starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-        sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(table[part] * _power("up", len(part)), dtype=np.uint64, out=sums[1:])
-        hashes = mix((sums[ends] - sums[starts]) * _power("down", len(part))[starts])
-        yield first, np.searchsorted(starts, edges), hashes
+        self.starts, self.ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
+        self.bounds = np.searchsorted(self.starts, edges)
+        self._sums = np.zeros(len(part) + 1, np.uint64)
+        table = _BYTE_LOWER if lower else _BYTE
+        np.cumsum(table[part] * _power("up", len(part)), dtype=np.uint64, out=self._sums[1:])
+        self._scale = _power("down", max(1, len(part)))[self.starts]
+
+    def hashes(self) -> np.ndarray:
+        return mix((self._sums[self.ends] - self._sums[self.starts]) * self._scale)
+
+    def prefixes(self, size: int) -> np.ndarray:
+        """Hashes of each word's first ``size`` bytes; a shorter word counts whole."""
+        ends = np.minimum(self.starts + size, self.ends)
+        return mix((self._sums[ends] - self._sums[self.starts]) * self._scale + np.uint64(size))
+
+
+def word_chunks(texts: pa.Array, lower: bool = True) -> Iterator[WordChunk]:
+    """Cut a string array into chunks of about a megabyte, never inside a text."""
+    flat, bounds = text_bytes(texts)
+    first = 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + CHUNK_BYTES, "right")) - 1)
+        yield WordChunk(first, flat[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first], lower)
         first = last
 
 
+def word_counts(texts: pa.Array) -> np.ndarray:
+    """The number of words of every text."""
+    return np.concatenate([np.zeros(0, np.int64), *(np.diff(c.bounds) for c in word_chunks(texts))])
+
+
 def gram_hashes(hashes: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``n`` words, and their bounds per text.
 
