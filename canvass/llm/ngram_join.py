@@ -6,12 +6,8 @@ rare n-grams first makes chance meetings few.  Sets that meet pass length,
 positional and suffix filters, and each remaining pair is verified once on
 its whole texts.
 
-Equal sets are one node from the start.  A group of many similar sets is not
-expanded into all its pairs: each shared n-gram first proposes one member
-against the others (a star), links found are merged into components, and only
-pairs between different components are ever proposed again.  When stars stop
-helping, every remaining pair between components is tested, so no link that
-could change a component is missed.
+Equal sets are one item from the start, and large groups of similar ones are
+linked without expanding them into all pairs (see ``linking``).
 """
 
 from __future__ import annotations
@@ -25,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.llm.bits import BITS, in_bitmap, slot, slot_bitmap
-from canvass.llm.components import components
 from canvass.llm.counting import as_blocks, total_counts
+from canvass.llm.linking import Linker
 from canvass.llm.tokens import gram_hashes, mix, word_chunks
 from canvass.session import configure_session, new_work_dir, persist_table
 from canvass.sources.tables import scan_table
@@ -111,7 +107,7 @@ def _prefixes(words: int, percent: int, frequencies, repeated=None):
                      pa.array(np.repeat([k for _, _, k, _ in out], lengths)),
                      pa.array(np.repeat([n for _, _, _, n in out], lengths).astype(np.int32)),
                      pa.array(np.concatenate([p for _, p, _, _ in out]))],
-                    names=["gram", "set_id", "size", "place"])
+                    names=["key", "node", "size", "place"])
 
     return run
 
@@ -129,7 +125,7 @@ def _with_set_id(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = [_set_id(g) if len(g) else None for g in _sets(batch.column("text"), words)]
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), batch.column("text")], names=["set_id", "text"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), batch.column("text")], names=["node", "text"])
 
     return run
 
@@ -170,104 +166,6 @@ def _suffix_filter(percent: int):
     return run
 
 
-class _Join:
-    """The state of one run: its folder, its tables, and the links found so far."""
-
-    def __init__(self, docs: DataFrame, words: int, percent: int):
-        self.spark: SparkSession = configure_session(docs.sparkSession)
-        self.dir = new_work_dir(self.spark, "ngram-join")
-        self.words, self.percent = words, percent
-        self.docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-        described = self._keep(self.docs.mapInArrow(
-            _describe(words),
-            "doc_id long, set_id long, size long, profile binary, block int, counts binary"), "described")
-        self.members = described.where("block IS NULL").select("doc_id", "set_id", "size")
-        frequencies = self.spark.sparkContext.broadcast(total_counts(described.where("block IS NOT NULL"), 1 << COUNT_BITS))
-        texts, schema = self.docs.select("text"), "gram long, set_id long, size int, place int"
-        repeated = self._keep(
-            texts.mapInArrow(_prefixes(words, percent, frequencies), schema)
-            .groupBy("gram").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-            .where("low < high").select("gram"), "repeated")
-        shared = self.spark.sparkContext.broadcast(slot_bitmap(repeated.select(slot(F.col("gram")).alias("slot"))))
-        self.postings = self._keep(
-            texts.mapInArrow(_prefixes(words, percent, frequencies, shared), schema)
-            .join(repeated, "gram").distinct(), "postings")
-        self.sets = self._keep(
-            described.where("set_id IS NOT NULL")
-            .join(self.postings.select("set_id").distinct(), "set_id", "left_semi")
-            .groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("profile").alias("profile")), "sets")
-        bitmap = self.spark.sparkContext.broadcast(slot_bitmap(
-            self.sets.select(slot(F.xxhash64("doc_id")).alias("slot"))))
-        texts = self.docs.withColumn("_slot", slot(F.xxhash64("doc_id"))).mapInArrow(_pick(bitmap), "doc_id long, text string")
-        self.texts = self._keep(
-            texts.join(self.sets.select("doc_id"), "doc_id", "left_semi").select("text")
-            .mapInArrow(_with_set_id(words), "set_id long, text string").dropDuplicates(["set_id"]), "texts")
-        self.links: DataFrame | None = None
-        self.tested: DataFrame | None = None
-
-    def _keep(self, df: DataFrame, name: str) -> DataFrame:
-        return persist_table(df, f"{self.dir}/{name}")
-
-    def test(self, pairs: DataFrame, name: str) -> bool:
-        """Filter and verify candidate pairs ``(a, b)``; tell whether any link is new."""
-        pairs = pairs.distinct()
-        if self.tested is not None:
-            pairs = pairs.join(self.tested, ["a", "b"], "left_anti")
-        pairs = self._keep(pairs, f"{name}-pairs")
-        self.tested = pairs if self.tested is None else self.tested.unionByName(pairs)
-        profile = self.sets.select("set_id", "profile")
-        close = (
-            pairs.join(profile.select(F.col("set_id").alias("a"), F.col("profile").alias("profile_a")), "a")
-            .join(profile.select(F.col("set_id").alias("b"), F.col("profile").alias("profile_b")), "b")
-            .mapInPandas(_suffix_filter(self.percent), "a long, b long")
-        )
-        found = self._keep(
-            close.join(self.texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b")), "b")
-            .join(self.texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .select("a", "b", "text_a", "text_b")
-            .mapInArrow(_verify(self.words, self.percent), "a long, b long"), f"{name}-links")
-        self.links = found if self.links is None else self.links.unionByName(found)
-        return not found.isEmpty()
-
-    def grouped(self, name: str) -> tuple[DataFrame, DataFrame]:
-        """Components so far, and the postings of n-grams that still meet several of them."""
-        roots = components(self.links, f"{self.dir}/{name}-components")
-        placed = self.postings.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-            "root", F.coalesce("root", "set_id"))
-        open_grams = placed.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-        return roots, self._keep(placed.join(open_grams.where("low < high").select("gram"), "gram"), f"{name}-open")
-
-    def run(self) -> DataFrame:
-        """``(set_id, root)`` for every set that has a link."""
-        least = self.postings.groupBy("gram").agg(F.min("set_id").alias("a"))
-        self.test(self.postings.join(least, "gram").where("a < set_id").select("a", F.col("set_id").alias("b")), "star-0")
-        turn = 0
-        while True:
-            roots, left = self.grouped(f"turn-{turn}")
-            per_gram = left.groupBy("gram", "root").count().groupBy("gram").agg(
-                F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("within"))
-            rows, pairs = per_gram.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()
-            if not rows:
-                return roots
-            turn += 1
-            if pairs <= 16 * rows:
-                break
-            # Another member for each n-gram, so that a set missed by one star meets others.
-            star = left.groupBy("gram").agg(F.min_by(F.struct("set_id", "root"), F.xxhash64("set_id", "gram", F.lit(turn))).alias("s"))
-            met = left.join(star, "gram").where("root <> s.root").select(
-                F.least("set_id", "s.set_id").alias("a"), F.greatest("set_id", "s.set_id").alias("b"))
-            if not self.test(met, f"star-{turn}"):
-                break
-        x, y = left.alias("x"), left.alias("y")
-        shared = F.least(F.expr("x.size - x.place"), F.expr("y.size - y.place"))
-        rest = x.join(y, (F.col("x.gram") == F.col("y.gram")) & F.expr("x.set_id < y.set_id AND x.root <> y.root")
-                      & F.expr(f"100 * least(x.size, y.size) >= {self.percent} * greatest(x.size, y.size)")
-                      & (shared * (100 + self.percent) >= self.percent * F.expr("x.size + y.size")))
-        if self.test(rest.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")), "rest"):
-            roots = components(self.links, f"{self.dir}/all-components")
-        return roots
-
-
 def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Group documents whose n-gram sets have a Jaccard similarity of ``percent``/100 or more.
 
@@ -278,9 +176,48 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     id but not a text are judged apart.  A null doc_id takes part, and names a
     component only when no member has an id.
     """
-    join = _Join(docs, words, percent)
-    roots = join.run().withColumnRenamed("node", "set_id")
-    members = join.members.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    spark = configure_session(docs.sparkSession)
+    work_dir = new_work_dir(spark, "ngram-join")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    described = persist_table(docs.mapInArrow(
+        _describe(words), "doc_id long, set_id long, size long, profile binary, block int, counts binary"), f"{work_dir}/described")
+    frequencies = spark.sparkContext.broadcast(total_counts(described.where("block IS NOT NULL"), 1 << COUNT_BITS))
+
+    texts, schema = docs.select("text"), "key long, node long, size int, place int"
+    repeated = persist_table(
+        texts.mapInArrow(_prefixes(words, percent, frequencies), schema)
+        .groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+        .where("low < high").select("key"), f"{work_dir}/repeated")
+    shared = spark.sparkContext.broadcast(slot_bitmap(repeated.select(slot(F.col("key")).alias("slot"))))
+    postings = persist_table(
+        texts.mapInArrow(_prefixes(words, percent, frequencies, shared), schema).join(repeated, "key").distinct(),
+        f"{work_dir}/postings")
+
+    sets = persist_table(
+        described.where("set_id IS NOT NULL").withColumnRenamed("set_id", "node")
+        .join(postings.select("node").distinct(), "node", "left_semi")
+        .groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("profile").alias("profile")), f"{work_dir}/sets")
+    bitmap = spark.sparkContext.broadcast(slot_bitmap(sets.select(slot(F.xxhash64("doc_id")).alias("slot"))))
+    picked = docs.withColumn("_slot", slot(F.xxhash64("doc_id"))).mapInArrow(_pick(bitmap), "doc_id long, text string")
+    met = persist_table(
+        picked.join(sets.select("doc_id"), picked["doc_id"].eqNullSafe(sets["doc_id"]), "left_semi").select("text")
+        .mapInArrow(_with_set_id(words), "node long, text string").dropDuplicates(["node"]), f"{work_dir}/texts")
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        for side in ("a", "b"):
+            pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("profile").alias(f"profile_{side}")), side)
+        close = pairs.mapInPandas(_suffix_filter(percent), "a long, b long")
+        for side in ("b", "a"):
+            close = close.join(met.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}")), side)
+        return close.select("a", "b", "text_a", "text_b").mapInArrow(_verify(words, percent), "a long, b long")
+
+    # Length filter, and positional filter: the n-grams from the first shared one on must suffice.
+    shared_at_most = F.least(F.expr("x.size - x.place"), F.expr("y.size - y.place"))
+    may_link = F.expr(f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)") & (
+        shared_at_most * (100 + percent) >= percent * F.expr("x.size + y.size"))
+    roots = Linker(postings, verify, may_link, work_dir).roots().withColumnRenamed("node", "set_id")
+    members = described.where("block IS NULL").select("doc_id", "set_id", "size").join(roots, "set_id", "left").withColumn(
+        "root", F.coalesce("root", "set_id"))
     names = members.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return members.join(names, "root", "left").select(
         "doc_id", F.col("size").alias("n_shingles"),
