@@ -94,6 +94,18 @@ def word_chunks(texts: pa.Array, lower: bool = True) -> Iterator[WordChunk]:
         first = last
 
 
+class ByteHashes:
+    """Hashes of byte strings inside one buffer, each in constant time."""
+
+    def __init__(self, data: np.ndarray):
+        self._sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE[data] * _power("up", max(1, len(data)))[:len(data)], dtype=np.uint64, out=self._sums[1:])
+        self._scale = _power("down", len(data) + 1)
+
+    def __call__(self, starts: np.ndarray, size: int) -> np.ndarray:
+        return mix((self._sums[starts + size] - self._sums[starts]) * self._scale[starts])
+
+
 def word_counts(texts: pa.Array) -> np.ndarray:
     """The number of words of every text."""
     return np.concatenate([np.zeros(0, np.int64), *(np.diff(c.bounds) for c in word_chunks(texts))])
@@ -114,6 +126,6 @@ def gram_hashes(hashes: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndar
     for text in np.flatnonzero((sizes > 0) & (sizes < n)):
         lo, size = bounds[text], sizes[text]
         keep[lo] = True
-        grams[lo] = np.uint64(size) * _PLACE[n] + (hashes[lo:lo + size] * _PLACE[:size]).sum(dtype=np.uint64)
+        grams[lo:lo + 1] = _PLACE[n:n + 1] * np.uint64(size) + (hashes[lo:lo + size] * _PLACE[:size]).sum(dtype=np.uint64)
     counts = np.where(sizes >= n, sizes - n + 1, np.minimum(sizes, 1))
     return mix(grams[keep]), np.concatenate([[0], np.cumsum(counts)])
