@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canvass.llm.tokens import BETWEEN_WORDS
 from canvass.session import configure_session, new_work_dir, persist_table
 from canvass.sources.tables import broadcast_if_small, scan_table
 
@@ -22,8 +23,8 @@ SUBSTITUTIONS = 2
 
 
 def word_hashes(text: Column) -> Column:
-    """Hashes of a text's words: runs of letters and digits in lower case."""
-    words = F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+")
+    """Hashes of a text's words: letters and digits in lower case."""
+    words = F.split(F.lower(text), BETWEEN_WORDS)
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 

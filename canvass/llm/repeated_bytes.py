@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,21 +84,36 @@ def _passages(repeated):
 
 
 def _passage_batch(rows, firsts, keys, parts) -> pa.RecordBatch:
+    """Passages to send.  Of equal ones only the first travels, marked as repeated; the others are settled here."""
+    sizes, seen, again = [len(p) for p in parts], {}, np.zeros(len(parts), bool)
+    keys = np.array(keys, np.uint64).view(np.int64)
+    for k, part in enumerate(parts):
+        if (known := seen.setdefault(part, k)) != k:
+            again[known] = again[k] = True
+            keys[k], parts[k] = rows[k] ^ k, None  # nothing to meet: spread them
     return pa.RecordBatch.from_arrays(
-        [pa.array(rows, pa.int64()), pa.array(np.array(firsts, np.int64)), pa.array(np.array(keys, np.uint64).view(np.int64)),
-         pa.array(parts, pa.binary())], names=["row", "first", "anchor", "passage"])
+        [pa.array(rows, pa.int64()), pa.array(firsts, pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys), pa.array(again),
+         pa.array(parts, pa.binary())], names=["row", "first", "size", "anchor", "again", "passage"])
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of string starts whose strings occur again.  Equal strings are all in this task."""
-    rows, firsts, counts, hashes = [], [], [], [np.zeros(0, np.uint64)]
+    rows, firsts, counts, known, hashes = [], [], [], [], [np.zeros(0, np.uint64)]
     for batch in batches:
+        settled = batch.filter(pc.is_null(batch.column("passage")))
+        low = settled.column("first").to_numpy()
+        yield pa.RecordBatch.from_arrays(
+            [settled.column("row"), pa.array(low), pa.array(low + settled.column("size").to_numpy())], names=["row", "low", "high"])
+        batch = batch.filter(pc.is_valid(batch.column("passage")))
+        if not len(batch):
+            continue
         passages = batch.column("passage").cast(pa.large_binary())
         flat, bounds = _binary_bytes(passages)
         size = np.diff(bounds) - LENGTH + 1
         rows.append(batch.column("row").to_numpy())
         firsts.append(batch.column("first").to_numpy())
         counts.append(size)
+        known.append(batch.column("again").to_numpy(zero_copy_only=False))
         step = 4096  # passages hashed at a time
         for k in range(0, len(size), step):
             lo, n = bounds[:-1][k:k + step], size[k:k + step]
@@ -108,7 +124,7 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     row, first, count, strings = np.concatenate(rows), np.concatenate(firsts), np.concatenate(counts), np.concatenate(hashes)
     order = np.argsort(strings, kind="stable")
     equal = strings[order[1:]] == strings[order[:-1]]
-    again = np.zeros(len(strings), bool)
+    again = np.repeat(np.concatenate(known), count)
     again[order[1:]] |= equal
     again[order[:-1]] |= equal
     edge = np.zeros(len(strings) + 1, bool)
@@ -162,7 +178,7 @@ def cut_repeated_bytes(docs: DataFrame) -> DataFrame:
     repeated = texts.select("text").mapInArrow(_anchor_keys, "anchor long").groupBy("anchor").count().where("count > 1")
     bitmap = spark.sparkContext.broadcast(slot_bitmap(repeated.select(slot(F.col("anchor")).alias("slot"))))
     passages = texts.select("row", "text").mapInArrow(
-        _passages(bitmap), "row long, first long, anchor long, passage binary")
+        _passages(bitmap), "row long, first long, size long, anchor long, again boolean, passage binary")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     runs = persist_table(
         passages.repartition(parts, "anchor").mapInArrow(_repeats, "row long, low long, high long"), f"{work_dir}/runs")

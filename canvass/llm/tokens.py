@@ -17,6 +17,9 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 1 << 20
 MAX_GRAM = 8
 
+# Splits a text into words without punctuation: everything in ASCII but letters and digits.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
 _rng = np.random.Generator(np.random.PCG64(20_210_601))
 _BYTE = _rng.integers(0, 2**64, 256, dtype=np.uint64)
 _BYTE_LOWER = _BYTE.copy()
