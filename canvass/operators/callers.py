@@ -32,11 +32,11 @@ def caller_shifts(callers: DataFrame) -> DataFrame:
 def caller_metrics(shifts: DataFrame) -> DataFrame:
     """Per date and line: distinct callers, mean ready minutes, mean dials per shift.
 
-    A shift is unique per (email, date, line), so counting shifts in the
-    group counts distinct callers without a distinct aggregation.
+    A shift is unique per (email, date, line), so counting shifts with an
+    email counts distinct callers without a distinct aggregation.
     """
     return shifts.groupBy("date", "service_account").agg(
-        F.count("*").alias("total_callers"),
+        F.count("email").alias("total_callers"),
         F.avg("minutes_in_ready").alias("avg_minutes_in_ready"),
         F.avg("total_dials").alias("avg_dials_per_caller"),
     )

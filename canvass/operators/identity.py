@@ -45,7 +45,7 @@ def contact_nodes(master: DataFrame, conformed: DataFrame) -> tuple[DataFrame, D
     return nodes, edges
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, work_dir: str, max_rounds: int = 100) -> DataFrame:
+def connected_labels(nodes: DataFrame, edges: DataFrame, work_dir: str) -> DataFrame:
     """Smallest node of each node's component.
 
     Each round pushes the smallest label through every key and back, then
@@ -54,7 +54,9 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, work_dir: str, max_roun
     """
     edges = persist_table(edges, f"{work_dir}/edges")
     labels = persist_table(nodes.select("node", F.col("node").alias("label")), f"{work_dir}/labels-0")
-    for rnd in range(1, max_rounds + 1):
+    rnd = 0
+    while True:  # labels only decrease, so this ends
+        rnd += 1
         key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
         via_keys = edges.join(key_min, "key").groupBy("node").agg(F.min("key_label").alias("via"))
         stepped = labels.join(via_keys, "node", "left").select(
@@ -71,7 +73,6 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, work_dir: str, max_roun
         labels = nxt.select("node", "label")
         if moved == 0:
             return labels
-    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
 
 
 def contact_identity_clusters(master: DataFrame, conformed: DataFrame) -> DataFrame:

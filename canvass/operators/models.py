@@ -70,10 +70,15 @@ def signup_features(participations: DataFrame, hub_events: DataFrame, hubs: Data
         F.hour("start_date").cast("string").alias("start_hour"),
         F.dayofweek("start_date").cast("string").alias("start_weekday"),
     )
+    # A user's signups and outcomes on one timeline: an outcome is known once the
+    # event has started, and counts for signups created after that.
+    signed = rows.withColumns({"_at": F.col("created_date").cast("timestamp"), "_outcome": F.lit(0)})
+    outcomes = rows.where("attended AND start_date IS NOT NULL").withColumns(
+        {"_at": F.col("start_date").cast("timestamp"), "_outcome": F.lit(1)})
     history = running_totals(
-        rows, ["user_id"], [F.col("created_date").asc(), F.col("id").asc()],
-        {"prior_signups": F.lit(1), "prior_attended": F.coalesce(F.col("attended"), F.lit(False)).cast("int")},
-    )
+        signed.unionByName(outcomes), ["user_id"], [F.col("_at").asc(), F.col("_outcome").asc(), F.col("id").asc()],
+        {"prior_signups": 1 - F.col("_outcome"), "prior_attended": F.col("_outcome")},
+    ).where("_outcome = 0").drop("_at", "_outcome")
     return history.withColumn(
         "prior_rate", F.when(F.col("prior_signups") > 0, F.col("prior_attended") / F.col("prior_signups"))
         .otherwise(F.lit(-1.0))
@@ -104,7 +109,7 @@ def dial_features(base: DataFrame) -> DataFrame:
         F.coalesce(F.col("service_account"), F.lit("none")).alias("line"),
         F.try_to_date(F.substring("date_called", 1, 10)).alias("call_date"),
         F.coalesce(F.lower("disposition").contains(TALKED), F.lit(False)).cast("double").alias("label"),
-    ).where(F.col("call_date").isNotNull())
+    ).where(F.col("call_date").isNotNull()).checkpoint()  # several branches below read these rows
     known = rows.where(F.col("voter_id").isNotNull())
     attempts = running_totals(
         known, ["voter_id"], [F.col("call_date").asc(), F.col("id").asc()],

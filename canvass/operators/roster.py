@@ -96,6 +96,13 @@ def latest_signups(hub_parts: DataFrame) -> DataFrame:
     return latest_versions(hub_parts, ["hub", "id"])
 
 
+def hub_event_calendar(signups: DataFrame) -> DataFrame:
+    """Per hub and week (its Monday) of the newest signups' start: events, signups and attendance."""
+    return signups.where("start_date IS NOT NULL").groupBy(
+        "hub", F.date_trunc("week", "start_date").cast("date").alias("week")).agg(
+        F.countDistinct("event_id").alias("events"), F.count("*").alias("signups"), F.count_if("attended").alias("attended"))
+
+
 def attendance_summary(signups: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Per (hub, exact email): names, phone, join time, counts, first dates, recency."""
     attended = F.coalesce(F.col("attended"), F.lit(False))

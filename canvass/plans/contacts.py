@@ -56,22 +56,29 @@ def source_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _batch(spark, data_dir)["conformed"]
+    configure_session(spark)
+    registry, grid = read_table(spark, data_dir, "sheet_sources"), read_table(spark, data_dir, "sheet_rows")
+    return ops.conform_contacts(grid, ops.validate_sources(registry, grid), bound=registry)
 
 
 def pending_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _batch(spark, data_dir)["pending"]
+    return ops.pending_contacts(conform_contacts(spark, data_dir), empty_ledger(spark))
+
+
+def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pending rows matched and classified: what patching and merging start from."""
+    master = read_table(spark, data_dir, "master_contacts")
+    return ops.classify_contacts(ops.match_contacts(pending_contacts(spark, data_dir).checkpoint(), master)).checkpoint()
 
 
 def match_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    registry, grid, master = _inputs(spark, data_dir)
-    b = ops.consolidate_contacts(registry, grid, master, empty_ledger(spark), AS_OF)
-    return ops.match_contacts(b["pending"], master).select(
+    master = read_table(spark, data_dir, "master_contacts")
+    return ops.match_contacts(pending_contacts(spark, data_dir).checkpoint(), master).select(
         "source_id", "row_no", "email", "phone", "email_row", "phone_row")
 
 
 def classify_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _batch(spark, data_dir)["classified"].select("source_id", "row_no", "action", "conflict")
+    return _classified(spark, data_dir).select("source_id", "row_no", "action", "conflict")
 
 
 def dedupe_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +86,7 @@ def dedupe_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patch_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    registry, grid, master = _inputs(spark, data_dir)
-    b = ops.consolidate_contacts(registry, grid, master, empty_ledger(spark), AS_OF)
-    return ops.patch_contacts(master, b["classified"])
+    return ops.patch_contacts(read_table(spark, data_dir, "master_contacts"), _classified(spark, data_dir))
 
 
 def merge_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +110,7 @@ def master_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contact_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = _batch(spark, data_dir)
-    _, _, master = _inputs(spark, data_dir)
-    return identity_clusters(master, b["conformed"])
+    return identity_clusters(read_table(spark, data_dir, "master_contacts"), conform_contacts(spark, data_dir))
 
 
 def run_consolidation(
@@ -139,17 +142,25 @@ def contact_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(result["master_path"])
 
 
-def consolidation_until_drained(spark: SparkSession, data_dir: str, max_rounds: int = 50) -> DataFrame:
+def consolidation_until_drained(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the consolidation, feeding back master and ledger, until no
-    source row is pending; ``rounds`` is the number of runs."""
+    source row is pending; ``rounds`` is the number of runs.
+
+    A run that leaves as many rows pending as the one before fails the job.
+    """
     registry, grid, master = _inputs(spark, data_dir)
     folders = RunFolders(new_work_dir(spark, "consolidation-drain"))
-    rounds = 0
-    while rounds < max_rounds:
+    rounds, before = 0, None
+    while True:
         rounds += 1
         result = run_consolidation(spark, registry, grid, master, folders)
         batch = result["batch"]
         remaining = ops.pending_contacts(batch["conformed"], read_ledger(spark, folders.ledger))
-        if remaining.isEmpty():
+        count = remaining.count()
+        batch["validation"].unpersist()
+        if not count:
             break
+        if before is not None and count >= before:
+            raise RuntimeError(f"run {rounds} left {count} rows pending, no fewer than the run before")
+        before = count
     return spark.read.parquet(result["master_path"]).withColumn("rounds", F.lit(rounds).cast("int"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.operators import roster as ops
+from canvass.schemas import HUB_ERROR_LOG
 from canvass.session import AS_OF, configure_session, new_work_dir
 from canvass.sources.folders import RunFolders
 from canvass.sources.sinks import append_log, latest_snapshot, read_log, write_snapshot
@@ -89,24 +90,28 @@ def roster_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def roster_sync_until_stable(spark: SparkSession, data_dir: str, max_rounds: int = 10) -> DataFrame:
+def roster_sync_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rerun the sync on its own output at one ``as_of`` until nothing changes.
 
     Each round's roster is a written snapshot, so rounds never stack lineage;
     the change test is a distributed ``exceptAll`` in both directions.
+    Every round must change fewer rows than the one before, else it fails.
     """
     hubs, events, parts = _inputs(spark, data_dir)
     folders = RunFolders(new_work_dir(spark, "roster-stable"))
     current = read_table(spark, data_dir, "roster")
-    rounds = 0
-    while rounds < max_rounds:
+    rounds, before = 0, None
+    while True:
         rounds += 1
         path, _ = run_roster_sync(spark, hubs, events, parts, current, folders)
         nxt = spark.read.parquet(path)
-        changed = not nxt.exceptAll(current).isEmpty() or not current.exceptAll(nxt).isEmpty()
+        changed = nxt.exceptAll(current).count() + current.exceptAll(nxt).count()
         current = nxt
         if not changed:
             break
+        if before is not None and changed >= before:
+            raise RuntimeError(f"round {rounds} changed {changed} rows, no fewer than the round before")
+        before = changed
     return current.withColumn("rounds", F.lit(rounds).cast("int"))
 
 
@@ -143,7 +148,11 @@ def latest_roster(spark: SparkSession, folders: RunFolders) -> DataFrame | None:
 
 
 def read_hub_errors(spark: SparkSession, folders: RunFolders) -> DataFrame:
-    return read_log(spark, folders.hub_errors)
+    return read_log(spark, folders.hub_errors, HUB_ERROR_LOG)
+
+
+def hub_event_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.hub_event_calendar(_signups(spark, data_dir))
 
 
 def hub_growth_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

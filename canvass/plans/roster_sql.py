@@ -140,3 +140,9 @@ SELECT hub, CAST(date_trunc('month', date_joined) AS DATE) AS month, CAST(count(
   CAST(count(*) FILTER (WHERE status = 'Active Member') AS BIGINT) AS active
 FROM ({MEMBER_STATUSES_SQL}) GROUP BY ALL
 """
+
+HUB_EVENT_CALENDAR_SQL = f"""
+SELECT hub, CAST(date_trunc('week', start_date) AS DATE) AS week, count(DISTINCT event_id) AS events,
+       count(*) AS signups, count(*) FILTER (attended) AS attended
+FROM ({LATEST_SIGNUPS_SQL}) GROUP BY ALL
+"""

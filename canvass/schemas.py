@@ -88,6 +88,9 @@ HUB_ERRORS = _struct(
     ("date", D), ("script", S), ("hub", S), ("error", S), ("traceback", S), ("other_messages", S),
 )
 
+# The error log gained a run id later; older files read as NULL there.
+HUB_ERROR_LOG = StructType([*HUB_ERRORS.fields, StructField("run_id", S, True)])
+
 CONTACT_ERRORS = _struct(
     ("date", D), ("hub", S), ("first", S), ("last", S), ("email", S), ("error", S), ("traceback", S),
 )

@@ -2,14 +2,13 @@
 
 All time arithmetic in the package treats zone-less timestamps as UTC, so
 every job pins the session zone.  Scratch and snapshot folders live under the
-cluster's shared checkpoint folder (``spark.checkpoint.dir``); a private
-folder is created only when the session has none, as in local tests.
+cluster's shared checkpoint folder (``spark.checkpoint.dir``), which a session
+must name when it starts.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +34,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="canvass-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise RuntimeError("start the session with spark.checkpoint.dir set to a folder that all executors share")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -33,7 +33,8 @@ def _open_bytes(path: str) -> bytes:
 
 def parse_sheet(data: bytes) -> list[list[str]]:
     """All rows of one CSV file, blank lines included as empty rows."""
-    text = data.decode("utf-8-sig")
+    csv.field_size_limit(2**31 - 1)  # a cell may be of any length
+    text = data.decode("utf-8")
     return [list(row) for row in csv.reader(io.StringIO(text, newline=""))]
 
 

@@ -77,6 +77,22 @@ def test_identity_clusters_match_union_find(spark, data_dir):
         assert (r.cluster_source_id, r.cluster_row_no) == expected[(r.source_id, r.row_no)]
 
 
+def test_a_chain_of_linked_rows_drains(spark, monkeypatch):
+    # Made-up sheet: each row shares its phone with the next, so most are held back at first.
+    from canvass.schemas import MASTER_CONTACTS, SHEET_ROWS, SHEET_SOURCES
+
+    cells = [["Email", "Phone", "First Name", "Last Name", "Synced Date"]]
+    cells += [[f"p{k // 2}@example.org", f"313555{(k + 1) // 2:04d}", "A", "B", ""] for k in range(12)]
+    tables = {
+        "sheet_sources": spark.createDataFrame([("s", 1, "u", "w", "")], SHEET_SOURCES),
+        "sheet_rows": spark.createDataFrame([("s", k + 1, c) for k, c in enumerate(cells)], SHEET_ROWS),
+        "master_contacts": spark.createDataFrame([], MASTER_CONTACTS),
+    }
+    monkeypatch.setattr(jobs, "read_table", lambda _spark, _dir, name: tables[name])
+    out = jobs.consolidation_until_drained(spark, "unused")
+    assert {r.email for r in out.collect()} == {f"p{k}@example.org" for k in range(6)}
+
+
 def test_consolidation_drains_and_keeps_every_master_row(spark, data_dir):
     out = jobs.consolidation_until_drained(spark, data_dir)
     master = spark.read.parquet(f"{data_dir}/master_contacts.parquet")

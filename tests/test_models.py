@@ -39,7 +39,8 @@ def _beats_base_rate(scored, label_col, prob_col):
     base = sum(r.y for r in rows) / len(rows)
     model_loss = _log_loss(rows, lambda r: r.y, lambda r: r.p)
     base_loss = _log_loss(rows, lambda r: r.y, lambda r: base)
-    assert model_loss <= base_loss * 1.05, (model_loss, base_loss)
+    # The base rate is that of the held-out rows themselves, which no model can know beforehand.
+    assert model_loss <= base_loss * 1.01, (model_loss, base_loss)
 
 
 def test_no_show_model_held_out(spark, data_dir):
@@ -48,3 +49,19 @@ def test_no_show_model_held_out(spark, data_dir):
 
 def test_contact_reach_model_held_out(spark, data_dir):
     _beats_base_rate(jobs.contact_reach_model(spark, data_dir), "reached", "p_reach")
+
+
+def test_only_outcomes_known_at_signup_count(spark):
+    from datetime import datetime as at
+
+    from canvass.operators.models import signup_features
+    from canvass.schemas import HUB_EVENTS, HUBS, PARTICIPATIONS
+
+    def signup(k, created, start):
+        row = dict.fromkeys(PARTICIPATIONS.names)
+        return tuple((row | {"id": k, "user_id": 1, "created_date": created, "start_date": start, "attended": True}).values())
+
+    # Made-up signups: the first event starts after the second signup and before the third.
+    rows = [signup(1, at(2021, 1, 1), at(2021, 1, 10)), signup(2, at(2021, 1, 5), at(2021, 1, 20)), signup(3, at(2021, 1, 12), at(2021, 2, 1))]
+    got = signup_features(spark.createDataFrame(rows, PARTICIPATIONS), spark.createDataFrame([], HUB_EVENTS), spark.createDataFrame([], HUBS))
+    assert {r.id: (r.prior_signups, r.prior_attended) for r in got.collect()} == {1: (0, 0), 2: (1, 0), 3: (2, 1)}

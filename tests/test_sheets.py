@@ -38,3 +38,9 @@ def test_quotes_commas_line_breaks_and_blank_lines(spark):
 def test_empty_folder_gives_empty_grid(spark):
     folder = tempfile.mkdtemp(prefix="sheets-empty-")
     assert read_sheets(spark, folder).count() == 0
+
+
+def test_long_cells_and_a_leading_byte_order_mark_survive():
+    from canvass.sources.sheets import parse_sheet
+
+    assert parse_sheet("\ufeffa,b\r\n".encode() + b"x" * 200_000) == [["\ufeffa", "b"], ["x" * 200_000]]
