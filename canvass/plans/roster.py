@@ -95,23 +95,25 @@ def roster_sync_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each round's roster is a written snapshot, so rounds never stack lineage;
     the change test is a distributed ``exceptAll`` in both directions.
-    Every round must change fewer rows than the one before, else it fails.
+    A roster that comes back after having changed would do so forever; that
+    fails the job.
     """
     hubs, events, parts = _inputs(spark, data_dir)
     folders = RunFolders(new_work_dir(spark, "roster-stable"))
     current = read_table(spark, data_dir, "roster")
-    rounds, before = 0, None
+    rounds, seen = 0, set()
     while True:
         rounds += 1
         path, _ = run_roster_sync(spark, hubs, events, parts, current, folders)
         nxt = spark.read.parquet(path)
-        changed = nxt.exceptAll(current).count() + current.exceptAll(nxt).count()
+        changed = not nxt.exceptAll(current).isEmpty() or not current.exceptAll(nxt).isEmpty()
         current = nxt
         if not changed:
             break
-        if before is not None and changed >= before:
-            raise RuntimeError(f"round {rounds} changed {changed} rows, no fewer than the round before")
-        before = changed
+        digest = tuple(nxt.agg(F.count("*"), F.sum(F.xxhash64(*nxt.columns).cast("decimal(38,0)"))).first())
+        if digest in seen:
+            raise RuntimeError(f"round {rounds} brought back an earlier roster; the sync will not settle")
+        seen.add(digest)
     return current.withColumn("rounds", F.lit(rounds).cast("int"))
 
 
