@@ -52,10 +52,17 @@ class Linker:
         several = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
         return persist_table(placed.join(several.select("key"), "key"), f"{self.dir}/{name}-open")
 
+    def _star(self, rows: DataFrame, order: Column) -> DataFrame:
+        """Pairs of each key's first item in ``order`` with the others it may link to."""
+        centre = rows.groupBy("key").agg(F.min_by(F.struct(*[c for c in rows.columns if c != "key"]), order).alias("s")).select("key", "s.*")
+        met = rows.alias("x").join(centre.alias("y"), F.expr("x.key = y.key AND x.node <> y.node") & self.may_link)
+        if "root" in rows.columns:
+            met = met.where("x.root <> y.root")
+        return met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+
     def roots(self) -> DataFrame:
         """``(node, root)`` for every linked item; root is the smallest item of its group."""
-        least = self.keys.groupBy("key").agg(F.min("node").alias("a"))
-        self._test(self.keys.join(least, "key").where("a < node").select("a", F.col("node").alias("b")), "star-0")
+        self._test(self._star(self.keys, F.col("node")), "star-0")
         turn = 0
         while True:
             roots = components(self.links, f"{self.dir}/components-{turn}")
@@ -69,9 +76,7 @@ class Linker:
             if pairs <= FEW_PAIRS * rows:
                 break
             # Another item for each key, so that an item missed by one star meets others.
-            star = left.groupBy("key").agg(F.min_by(F.struct("node", "root"), F.xxhash64("node", "key", F.lit(turn))).alias("s"))
-            met = left.join(star, "key").where("root <> s.root").select(
-                F.least("node", "s.node").alias("a"), F.greatest("node", "s.node").alias("b"))
+            met = self._star(left, F.xxhash64("node", "key", F.lit(turn)))
             if not self._test(met, f"star-{turn}"):
                 break
         rest = left.alias("x").join(left.alias("y"), F.expr("x.key = y.key AND x.node < y.node AND x.root <> y.root") & self.may_link)
