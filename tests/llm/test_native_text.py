@@ -32,6 +32,33 @@ def test_lines_keep_one_of_each_group(spark):
     assert without_repeated_lines(docs.limit(0)).collect() == []
 
 
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_every_pair_of_similar_lines_is_found(spark):
+    rng = random.Random(6)
+    rows, want = [], set()
+    for size in range(5, 41):
+        for k in range(12):
+            line = [f"{size}x{k}x{w}" for w in range(size)]
+            other, edits = list(line), size // 5 + (k % 6 == 5)
+            for e in range(edits):  # spread evenly, which leaves the shortest runs unchanged
+                at = min(len(other) - 1, (2 * e + 1) * size // (2 * edits)) if k % 2 else rng.randrange(len(other))
+                other[at:at + 1] = [["new"], [], [other[at], "new"]][rng.randrange(3) if k % 3 else 0]
+            number = 2 * len(rows)
+            rows += [(number, " ".join(line)), (number + 1, " ".join(other))]
+            if len(other) >= 5 and edit_distance(line, other) <= max(len(line), len(other)) // 5:
+                want.add(number + 1)
+    got = {r["doc_id"] for r in repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(want) > 300 and got == want
+
+
 def test_passages_with_substitutions_are_found(spark):
     rng = random.Random(2)
     items = [words(rng, n) for n in (14, 25, 40, 10)]
