@@ -1,11 +1,14 @@
 """Trained text models: held-out accuracy on made-up corpora, and odd rows."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from canvass.llm import language_models
 from canvass.llm.language_models import loss_differences
 from canvass.llm.quality import estimate, good_documents, score_quality
 from canvass.llm.toxicity import log_odds, score_toxicity
@@ -83,3 +86,19 @@ def test_target_like_documents_score_higher(spark):
     assert min(got[k]["score"] for k in fresh if k % 2 == 0) > max(got[k]["score"] for k in fresh if k % 2)
     assert all(got[i]["score"] is None and got[i]["n_words"] == 0 for i, _ in ODD[:3])
     assert loss_differences(docs.limit(0), F.lit(True)).collect() == []
+
+
+def test_losses_equal_counts_of_all_words_and_pairs(spark, monkeypatch):
+    monkeypatch.setattr(language_models, "COMMON_KEYS", 50)  # so that most counts come by the join
+    rng = random.Random(8)
+    rows = [(k, " ".join(f"w{int(rng.paretovariate(0.3)) % 2_000_000}" for _ in range(1500)), k % 3 == 0) for k in range(200)]
+    pairs = {k: list(zip(["", *text.split()], text.split(), strict=False)) for k, text, _ in rows}
+    models = [(Counter(p for k, _, y in rows if y or wide for p in pairs[k]),
+               Counter(p[0] for k, _, y in rows if y or wide for p in pairs[k])) for wide in (False, True)]
+    scale, size = sum(models[0][0].values()) / sum(models[1][0].values()), len(models[1][1])
+    docs = spark.createDataFrame(rows, "doc_id long, text string, chosen boolean")
+    got = {r["doc_id"]: r for r in loss_differences(docs, F.col("chosen")).collect()}
+    for k, _, y in rows:
+        for (both, before), own, by, name in ((models[0], y, 1, "target_loss"), (models[1], 1, scale, "background_loss")):
+            losses = [math.log((max(before[p[0]] - own, 0) * by + 0.05 * size) / (max(both[p] - own, 0) * by + 0.05)) for p in pairs[k]]
+            assert got[k][name] == pytest.approx(sum(losses) / len(losses), rel=1e-9)
