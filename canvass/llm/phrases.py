@@ -39,8 +39,8 @@ NO_LANGUAGE = "und"
 # A phrase is dropped if a longer one around it occurs at least half as often.
 COVER_PERCENT = 50
 
-CHUNK_BYTES = 4 << 20
-BLOCK_RUNS = 2_000_000
+CHUNK_BYTES = 2 << 20
+BLOCK_RUNS = 1_000_000
 SALTS = 64
 RANKED = ["lang", "phrase", "a", "l", "r", "score"]
 
