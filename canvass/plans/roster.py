@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.operators import roster as ops
-from canvass.schemas import HUB_ERROR_LOG
+from canvass.schemas import HUB_ERROR_LOG, HUBS, ROSTER_SHEET
 from canvass.session import AS_OF, configure_session, new_work_dir
 from canvass.sources.folders import RunFolders
+from canvass.sources.sheets import parse_sheets, read_sheets, select_sources, sheet_files, sheet_to_table
 from canvass.sources.sinks import append_log, latest_snapshot, read_log, write_snapshot
 from canvass.sources.tables import read_table
 
@@ -27,6 +28,26 @@ def _inputs(spark: SparkSession, data_dir: str):
     )
 
 
+def load_hubs(spark: SparkSession, location: str) -> DataFrame:
+    """The hub registry, read from its exported sheet: one row per hub below a header row."""
+    return sheet_to_table(read_sheets(spark, location), 1, HUBS).where("hub_name IS NOT NULL").select(*HUBS.fieldNames())
+
+
+def load_rosters(spark: SparkSession, registry_location: str, rosters_location: str) -> DataFrame:
+    """Every registered hub's roster, read from the exported sheets.
+
+    The registry is read first; of the sheets in ``rosters_location``, named by
+    spreadsheet id, only those that it lists are opened.  ``row_no`` is the row's
+    position in its sheet.  Cells are typed by position: empty cells, and cells
+    that don't read as their column's type, are NULL.
+    """
+    configure_session(spark)
+    registry = load_hubs(spark, registry_location).select(F.col("spreadsheet_id").alias("source_id"), F.col("hub_name").alias("hub"))
+    listed = select_sources(sheet_files(spark, rosters_location), registry.select("source_id").distinct())
+    grid = select_sources(parse_sheets(listed), registry)
+    return sheet_to_table(grid, ops.FIRST_DATA_ROW - 1, ROSTER_SHEET, ("hub", "row_no"))
+
+
 def _signups(spark: SparkSession, data_dir: str) -> DataFrame:
     hubs, events, parts = _inputs(spark, data_dir)
     return ops.latest_signups(ops.hub_participations(parts, events, hubs))

@@ -54,6 +54,9 @@ ROSTER = _struct(
     ("status", S),
 )
 
+# A hub's own sheet holds its roster below three leading rows; cells have no names there.
+ROSTER_SHEET = StructType(ROSTER.fields[2:])
+
 SYNC_CONTROL = _struct(("hub", S), ("date_of_ea_sync_success", S))
 
 SHEET_SOURCES = _struct(
