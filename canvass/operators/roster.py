@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from canvass.functions.text import normalize_email, normalize_phone
 from canvass.functions.time import date_literal, days_since, ntz_literal, render_joined
@@ -129,15 +130,14 @@ def attendance_summary(signups: DataFrame, as_of: dt.datetime = AS_OF) -> DataFr
     )
 
 
-def member_status(as_of: dt.datetime = AS_OF) -> Column:
+def member_status(as_of: dt.datetime | Column = AS_OF) -> Column:
     """First rule that holds, with join age as an exact interval to ``as_of``."""
+    now = as_of if isinstance(as_of, Column) else ntz_literal(as_of)
     joined = F.col("date_joined")
     signups, recency = F.col("total_signups"), F.col("days_since_last_signup")
-    hot_since = ntz_literal(as_of - dt.timedelta(days=HOT_LEAD_DAYS))
-    new_since = ntz_literal(as_of - dt.timedelta(days=NEW_MEMBER_DAYS))
     return (
-        F.when(joined >= hot_since, HOT_LEAD)
-        .when(joined >= new_since, PROSPECTIVE)
+        F.when(joined >= now - F.make_dt_interval(F.lit(HOT_LEAD_DAYS)), HOT_LEAD)
+        .when(joined >= now - F.make_dt_interval(F.lit(NEW_MEMBER_DAYS)), PROSPECTIVE)
         .when((signups > ACTIVE_MIN_SIGNUPS) & (recency < ACTIVE_RECENCY_DAYS), ACTIVE)
         .when((signups > ACTIVE_MIN_SIGNUPS) & (recency >= ACTIVE_RECENCY_DAYS), INACTIVE)
         .when(signups <= ACTIVE_MIN_SIGNUPS, NEVER_INVOLVED)
@@ -312,6 +312,28 @@ def signup_trend_by_month(signups: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
+def member_status_history(hub_parts: DataFrame, until: dt.datetime = AS_OF) -> DataFrame:
+    """Per hub and first of a month up to ``until``: how many members had each status then.
+
+    A signup version counts from the month after its creation until a newer one
+    does.  Such periods are added up by member before they are spread over
+    their months, so each signup is read once, whatever the number of months.
+    """
+    known_from = F.add_months(F.trunc("created_date", "month"), 1)
+    versions = hub_parts.withColumn("month", known_from).where(F.col("month") <= date_literal(until)).groupBy("hub", "id", "month").agg(
+        F.max_by(F.struct("user__email_address", "created_date", "start_date"), newest_version_key()).alias("v"))
+    newer = F.lead("month").over(Window.partitionBy("hub", "id").orderBy("month"))
+    periods = versions.withColumn("newer", newer).groupBy("hub", F.col("v.user__email_address").alias("email"), "month", "newer").agg(
+        F.count("*").alias("signups"), F.min("v.created_date").alias("joined"), F.max("v.start_date").alias("last_start"))
+    last = F.coalesce(F.add_months("newer", -1), F.trunc(date_literal(until), "month"))
+    monthly = periods.withColumn("month", F.explode(F.sequence("month", last, F.expr("INTERVAL 1 MONTH"))))
+    members = monthly.groupBy("hub", "email", "month").agg(
+        F.sum("signups").alias("total_signups"), F.min("joined").alias("date_joined"), F.max("last_start").alias("last_start")
+    ).withColumn("days_since_last_signup", F.datediff("month", F.to_date("last_start")))
+    status = member_status(F.col("month").cast("timestamp_ntz"))
+    return members.groupBy("hub", "month", status.alias("status")).agg(F.count("*").alias("members"))
+
+
 def roster_master_overlap(roster: DataFrame, master: DataFrame) -> DataFrame:
     """Per roster hub: members found in the master list by email, phone, or either."""
     email_keys = master.select(normalize_email("email").alias("_ek")).where("_ek IS NOT NULL").distinct()

@@ -180,3 +180,7 @@ def hub_event_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hub_growth_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.hub_growth_funnel(member_statuses(spark, data_dir))
+
+
+def member_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.member_status_history(hub_participations(spark, data_dir), AS_OF)

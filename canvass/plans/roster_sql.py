@@ -146,3 +146,22 @@ SELECT hub, CAST(date_trunc('week', start_date) AS DATE) AS week, count(DISTINCT
        count(*) AS signups, count(*) FILTER (attended) AS attended
 FROM ({LATEST_SIGNUPS_SQL}) GROUP BY ALL
 """
+
+MEMBER_STATUS_HISTORY_SQL = f"""
+WITH span AS (SELECT date_trunc('month', min(created_date)) AS since FROM participations),
+months AS (SELECT unnest(generate_series(since, TIMESTAMP '2021-06-01', INTERVAL 1 MONTH)) AS t FROM span),
+known AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT t, p.*, row_number() OVER (PARTITION BY t, hub, id {_NEWEST}) AS rn
+  FROM ({HUB_PARTICIPATIONS_SQL}) p JOIN months ON created_date < t) WHERE rn = 1),
+members AS (SELECT t, hub, user__email_address, min(created_date) AS joined, count(*) AS signups,
+            max(start_date) AS last_start FROM known GROUP BY t, hub, user__email_address),
+aged AS (SELECT *, date_diff('day', CAST(last_start AS DATE), CAST(t AS DATE)) AS days FROM members),
+classified AS (SELECT hub, CAST(t AS DATE) AS month, CASE
+  WHEN joined >= t - INTERVAL 7 DAY THEN 'HOT LEAD'
+  WHEN joined >= t - INTERVAL 60 DAY THEN 'Prospective/New Member'
+  WHEN signups > 2 AND days < 60 THEN 'Active Member'
+  WHEN signups > 2 AND days >= 60 THEN 'Inactive Member'
+  WHEN signups <= 2 THEN 'Never got involved'
+  ELSE 'error' END AS status FROM aged)
+SELECT hub, month, status, count(*) AS members FROM classified GROUP BY hub, month, status
+"""
