@@ -8,7 +8,7 @@ rendered once per form before the per-response merge.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.functions.html import merge_field, render_html
@@ -27,22 +27,22 @@ def form_rows(grid: DataFrame, registry: DataFrame) -> DataFrame:
 def form_columns(forms: DataFrame) -> DataFrame:
     """Per form: the rightmost header cell equal to 'email' and the rightmost
     other cell containing 'name' and 'first' (both lower-cased), 0-based."""
-    cells = forms.where(F.col("row_no") == HEADER_ROW).select(
-        "source_id", F.posexplode_outer("cells").alias("pos", "cell")
-    )
-    h = F.lower(F.col("cell"))
-    is_email = h == "email"
-    is_first = ~F.coalesce(is_email, F.lit(False)) & h.contains("name") & h.contains("first")
-    return cells.groupBy("source_id").agg(
-        F.max(F.when(is_email, F.col("pos"))).cast("int").alias("email_col"),
-        F.max(F.when(is_first, F.col("pos"))).cast("int").alias("first_col"),
-    )
 
+    def is_email(cell: Column) -> Column:
+        return F.lower(cell) == "email"
 
-def form_responses(forms: DataFrame, columns: DataFrame | None = None) -> DataFrame:
-    """Email and first name of every data row of every form, as written."""
-    columns = columns if columns is not None else form_columns(forms)
-    rows = forms.where(F.col("row_no") > HEADER_ROW).join(broadcast_if_small(columns), "source_id", "left")
+    def is_first_name(cell: Column) -> Column:
+        return (F.lower(cell) != "email") & F.lower(cell).contains("name") & F.lower(cell).contains("first")
+
+    def rightmost(matches) -> Column:
+        return F.array_max(F.transform("cells", lambda cell, at: F.when(matches(cell), at)))
+
+    return forms.where(F.col("row_no") == HEADER_ROW).select(
+        "source_id", rightmost(is_email).alias("email_col"), rightmost(is_first_name).alias("first_col"))
+
+
+def read_responses(rows: DataFrame) -> DataFrame:
+    """Email and first name of data rows that carry their form's columns."""
     return rows.select(
         "source_id", "row_no",
         blank_to_null(F.get(F.col("cells"), F.col("first_col"))).alias("first_name"),
@@ -50,6 +50,12 @@ def form_responses(forms: DataFrame, columns: DataFrame | None = None) -> DataFr
     )
 
 
+def form_responses(forms: DataFrame) -> DataFrame:
+    """Email and first name of every data row of every form, as written."""
+    columns = form_columns(forms)
+    return read_responses(forms.where(F.col("row_no") > HEADER_ROW).join(broadcast_if_small(columns), "source_id", "left"))
+
+
 def latest_response(responses: DataFrame) -> DataFrame:
     """Each form's last row, whatever its timestamp says."""
     last = responses.groupBy("source_id").agg(

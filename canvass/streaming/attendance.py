@@ -1,64 +1,52 @@
 """Attendance summary kept current as signup versions stream in.
 
-Each micro-batch (``foreachBatch``):
-
-1. tags the new signup versions with their hubs (a join against the static
-   hub and event tables) and appends them to a versions log, one sub-folder
-   per batch and hub; nothing already written is rewritten;
-2. finds the (hub, email) groups any version of the touched signups ever
-   belonged to; only these groups can change;
-3. recomputes those groups from the newest version of every signup that
-   ever had a version in them, and swaps them into the summary table.
-
-A late version therefore replaces the earlier one's contribution.  The
-summary is written as a version numbered by batch and computed from the
-versions of earlier batches only, and the batch's log sub-folder is
-overwritten on replay, so a replayed batch rewrites exactly what its first
-attempt wrote.
+1. Signup versions are tagged with their hubs (a join against the static hub and
+   event tables).  A streaming aggregation keeps each signup's versions in
+   Spark's state store, stamped with the time of their batch, and returns those
+   of the signups that a batch touches: the newest before it and the newest now.
+2. The newest versions also lie in a table bucketed by member.  A batch takes the
+   earlier version of each touched signup out, puts the new one in, and sums up
+   the members of the buckets concerned.  It reads and writes no other bucket.
+
+A late version therefore replaces the earlier one's contribution, also when it
+moves the signup to another member.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from canvass.operators import roster as ops
-from canvass.schemas import PARTICIPATIONS
+from canvass.schemas import PARTICIPATIONS, ROSTER
 from canvass.session import AS_OF, configure_session, new_work_dir
 from canvass.sources.tables import read_table
-from canvass.streaming.sources import batch_version, latest_version, previous_version, stream_table
+from canvass.streaming.buckets import BucketedTable, bucket_of
+from canvass.streaming.sources import configure_streams, stream_table
 
-BATCH_COLUMN = "batch_id"
-# The versions log is partitioned by batch and hub, so lookups of the touched
-# signups and groups prune to their hubs' folders (dynamic partition pruning).
-LOG_SCHEMA = StructType(
-    list(PARTICIPATIONS.fields) + [StructField("hub", StringType()), StructField(BATCH_COLUMN, LongType())]
-)
+# What a summary needs of each signup.
+SIGNUP_FIELDS = [
+    "user__email_address", "user__given_name", "user__family_name", "user__phone_number", "created_date", "start_date", "attended",
+]
+SIGNUPS = StructType([StructField("hub", StringType()), PARTICIPATIONS["id"], *(PARTICIPATIONS[c] for c in SIGNUP_FIELDS)])
+SUMMARY = StructType([
+    StructField(c, TimestampNTZType()) if c == "date_joined" else ROSTER[c] for c in ops.SUMMARY_COLUMNS])
 
 
-def _in_groups(df: DataFrame, groups: DataFrame, email_col: str, how: str) -> DataFrame:
-    cond = (df["hub"] == groups["_g_hub"]) & df[email_col].eqNullSafe(groups["_g_email"])
-    return df.join(groups, cond, how)
+def versions_by_signup(tagged: DataFrame) -> DataFrame:
+    """Every signup's versions, each with the time of the batch that brought it."""
+    version = F.struct(ops.newest_version_key().alias("key"), F.struct(*SIGNUP_FIELDS).alias("signup"), "seen")
+    return tagged.withColumn("seen", F.current_timestamp()).groupBy("hub", "id").agg(F.collect_set(version).alias("versions"))
 
 
-def affected_summary(versions: DataFrame, batch_versions: DataFrame, as_of: dt.datetime = AS_OF):
-    """(groups to replace, their recomputed summary rows) for one batch.
-
-    ``versions`` is every hub-tagged version seen so far, this batch's
-    included; ``batch_versions`` is this batch's alone.
-    """
-    touched = batch_versions.select("hub", "id").distinct()
-    touched_versions = versions.join(touched, ["hub", "id"], "left_semi")
-    groups = touched_versions.select(
-        F.col("hub").alias("_g_hub"), F.col("user__email_address").alias("_g_email")
-    ).distinct()
-    member_ids = _in_groups(versions, groups, "user__email_address", "left_semi").select("hub", "id").distinct()
-    newest = ops.latest_signups(versions.join(member_ids, ["hub", "id"], "left_semi"))
-    recomputed = ops.attendance_summary(_in_groups(newest, groups, "user__email_address", "left_semi"), as_of)
-    return groups, recomputed
+def changed_signups(touched: DataFrame) -> DataFrame:
+    """The newest version of each touched signup, and the one it replaces (NULL for a new signup)."""
+    now = F.array_max("versions.seen")
+    before = F.filter("versions", lambda v: v["seen"] < now)
+    return touched.select("hub", "id", F.array_max("versions")["signup"].alias("signup"), F.array_max(before)["signup"].alias("replaced"))
 
 
 def start_attendance_stream(
@@ -67,34 +55,36 @@ def start_attendance_stream(
     available_now: bool = True,
 ):
     """Start (or resume from ``out_dir``'s checkpoint) the streaming attendance summary."""
-    configure_session(spark)
+    configure_streams(spark)
     parts = stream_table(spark, participations_location, PARTICIPATIONS, max_files_per_trigger)
-    log_root, summary_root = f"{out_dir}/versions", f"{out_dir}/summary"
+
+    def member(email: Column | str) -> Column:
+        return bucket_of("hub", email)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        tagged = ops.hub_participations(batch, hub_events, hubs)
-        tagged.write.mode("overwrite").partitionBy("hub").parquet(f"{log_root}/{BATCH_COLUMN}={batch_id}")
-        logged = session.read.schema(LOG_SCHEMA).option("basePath", log_root).parquet(log_root)
-        versions = logged.where(F.col(BATCH_COLUMN) <= batch_id).drop(BATCH_COLUMN)
-        this_batch = logged.where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
-        groups, recomputed = affected_summary(versions, this_batch, as_of)
-        prev_path = previous_version(session, summary_root, batch_id)
-        if prev_path:
-            kept = _in_groups(session.read.parquet(prev_path), groups, "email", "left_anti")
-            summary = kept.unionByName(recomputed)
-        else:
-            summary = recomputed
-        summary.write.mode("overwrite").parquet(batch_version(summary_root, batch_id))
-
-    writer = parts.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{out_dir}/_checkpoint")
+        path = f"{out_dir}/changes/batch={batch_id}"
+        changed_signups(batch).write.mode("overwrite").parquet(path)
+        changes = session.read.parquet(path)
+        touched = changes.select(member("signup.user__email_address").alias("b")).union(
+            changes.where("replaced IS NOT NULL").select(member("replaced.user__email_address").alias("b")))
+        buckets = [r["b"] for r in touched.distinct().collect()]
+        signups = BucketedTable(session, f"{out_dir}/signups", SIGNUPS)
+        kept = signups.read_before(batch_id, buckets).join(changes.select("hub", "id"), ["hub", "id"], "left_anti")
+        newest = kept.select(*SIGNUPS.names).unionByName(changes.select("hub", "id", "signup.*"))
+        written = signups.write(newest, member("user__email_address"), batch_id, buckets)
+        summary = ops.attendance_summary(written, as_of).select(*ops.SUMMARY_COLUMNS)
+        BucketedTable(session, f"{out_dir}/summary", SUMMARY).write(summary, member("email"), batch_id, buckets)
+
+    versions = versions_by_signup(ops.hub_participations(parts, hub_events, hubs))
+    writer = versions.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", f"{out_dir}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def read_attendance_summary(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    path = latest_version(spark, f"{out_dir}/summary")
-    return spark.read.parquet(path).select(*ops.SUMMARY_COLUMNS) if path else None
+def read_attendance_summary(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The summary table as of the last complete batch."""
+    return BucketedTable(spark, f"{out_dir}/summary", SUMMARY).read()
 
 
 def attendance_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +96,4 @@ def attendance_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "hubs"), read_table(spark, data_dir, "hub_events"), out_dir,
     )
     query.awaitTermination()
-    result = read_attendance_summary(spark, out_dir)
-    if result is None:
-        empty = spark.createDataFrame([], PARTICIPATIONS).withColumn("hub", F.lit(None).cast("string"))
-        return ops.attendance_summary(empty, AS_OF).select(*ops.SUMMARY_COLUMNS)
-    return result
+    return read_attendance_summary(spark, out_dir)

@@ -4,48 +4,32 @@ Plan:
 
 1. Both logs are read as append-only streams and unioned into one stream of
    per-call facts (dialer fields from call rows, tagged answers from answer
-   rows).
-2. ``applyInPandasWithState`` keyed by call id folds the facts into the
-   call's running column maxima, held in Spark's state store.  Whenever a
-   call's folded row changes it emits a retraction of the old row and an
-   insertion of the new one, so a late repeat or late answer revises the
-   group it was counted in.
-3. ``foreachBatch`` turns the signed rows into signed counts per
-   (line, date, state) and adds them to the previous version of the small
-   metrics table, writing the next version.  A replayed batch recomputes
-   the same version from the same predecessor, so restarts never double
-   count.
+   rows), each stamped with the time of its batch.
+2. A streaming aggregation keeps the distinct facts of every call in Spark's
+   state store.  For each call that a batch touches it returns all of them, so
+   the call's row before the batch and its row now are both maxima over them.
+3. ``foreachBatch`` takes the old row out of its group and counts the new one,
+   then adds these changes to the previous version of the small metrics table,
+   writing the next version.  A replayed batch has its first attempt's time and
+   recomputes the same version from the same predecessor, so restarts never
+   double count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from canvass.operators import calls as ops
 from canvass.schemas import CALL_RESULTS, SCRIPT_RESULTS
 from canvass.session import configure_session, new_work_dir
-from canvass.streaming.sources import batch_version, latest_version, previous_version, stream_table
+from canvass.streaming.sources import batch_version, configure_streams, latest_version, previous_version, stream_table
 
 CALL_FIELDS = list(ops.CALL_COLUMNS)
 ANSWER_FIELDS = ["rating", "ballot", "referral", "disposition"]
 FOLD_FIELDS = CALL_FIELDS + ANSWER_FIELDS
 
-FACTS = StructType(
-    [StructField("id", LongType()), StructField("is_call", BooleanType())]
-    + [StructField(c, StringType()) for c in FOLD_FIELDS]
-)
-STATE = StructType([StructField("has_call", BooleanType())] + [StructField(c, StringType()) for c in FOLD_FIELDS])
-SIGNED = StructType(
-    [StructField("id", LongType()), StructField("sign", IntegerType())]
-    + [StructField(c, StringType()) for c in FOLD_FIELDS]
-)
-
 
 def call_facts(calls: DataFrame, answers: DataFrame) -> DataFrame:
     """Both logs as one stream of per-call facts."""
@@ -61,40 +45,25 @@ def call_facts(calls: DataFrame, answers: DataFrame) -> DataFrame:
     return from_calls.unionByName(from_answers)
 
 
-def _max(a, b):
-    if a is None:
-        return b
-    if b is None:
-        return a
-    return a if a >= b else b
-
-
-def fold_call(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Fold new facts into the call's maxima; emit -old/+new when it changes."""
-    (call_id,) = key
-    if state.exists:
-        old = state.get
-        had_call = bool(old[0])
-        old_values = list(old[1:])
-    else:
-        had_call, old_values = False, [None] * len(FOLD_FIELDS)
-    values = list(old_values)
-    has_call = had_call
-    for pdf in batches:
-        if pdf["is_call"].any():
-            has_call = True
-        for i, name in enumerate(FOLD_FIELDS):
-            col = pdf[name].dropna()
-            if len(col):
-                values[i] = _max(values[i], max(col.tolist()))
-    out = []
-    changed = values != old_values or has_call != had_call
-    if changed and had_call:
-        out.append((call_id, -1, *old_values))
-    if changed and has_call:
-        out.append((call_id, 1, *values))
-    state.update((has_call, *values))
-    yield pd.DataFrame(out, columns=SIGNED.fieldNames())
+def facts_by_call(facts: DataFrame) -> DataFrame:
+    """Every call's distinct facts, each with the time of the batch that brought it."""
+    stamped = facts.withColumn("seen", F.current_timestamp())
+    return stamped.groupBy("id").agg(F.collect_set(F.struct("seen", "is_call", *FOLD_FIELDS)).alias("facts"))
+
+
+def signed_calls(touched: DataFrame) -> DataFrame:
+    """Each touched call's row as it is now (sign 1) and as it was before the batch (sign -1).
+
+    A call has a row once its call record is known; answers alone give none.
+    """
+    now = F.array_max("facts.seen")
+
+    def row(facts: Column, sign: int) -> Column:
+        maxima = [F.array_max(facts.getField(f)).alias(f) for f in FOLD_FIELDS]
+        return F.struct(F.lit(sign).alias("sign"), F.exists(facts, lambda x: x["is_call"]).alias("has_call"), *maxima)
+
+    before = F.filter("facts", lambda x: x["seen"] < now)
+    return touched.select("id", F.inline(F.array(row(F.col("facts"), 1), row(before, -1)))).where("has_call").drop("has_call")
 
 
 def signed_counts(signed: DataFrame) -> DataFrame:
@@ -121,23 +90,21 @@ def start_call_metrics_stream(
     max_files_per_trigger: int | None = None, available_now: bool = True,
 ):
     """Start (or resume, from ``out_dir``'s checkpoint) the streaming call report."""
-    configure_session(spark)
+    configure_streams(spark)
     calls = stream_table(spark, calls_location, CALL_RESULTS, max_files_per_trigger)
     answers = stream_table(spark, answers_location, SCRIPT_RESULTS, max_files_per_trigger)
-    signed = call_facts(calls, answers).groupBy("id").applyInPandasWithState(
-        fold_call, SIGNED, STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    touched = facts_by_call(call_facts(calls, answers))
     counts_root = f"{out_dir}/counts"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         prev_path = previous_version(session, counts_root, batch_id)
         previous = session.read.parquet(prev_path) if prev_path else None
-        merge_counts(previous, signed_counts(batch)).write.mode("overwrite").parquet(
+        merge_counts(previous, signed_counts(signed_calls(batch))).write.mode("overwrite").parquet(
             batch_version(counts_root, batch_id)
         )
 
-    writer = signed.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{out_dir}/_checkpoint")
+    writer = touched.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", f"{out_dir}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -146,8 +113,8 @@ def read_call_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current result table: latest counts with rates derived."""
     path = latest_version(spark, f"{out_dir}/counts")
     if path is None:
-        empty = spark.createDataFrame([], SIGNED)
-        return ops.measures_at(ops.with_state_and_exclusion(empty.drop("sign")), ops.CALL_KEYS).limit(0)
+        calls = StructType([StructField("id", LongType()), *(StructField(c, StringType()) for c in FOLD_FIELDS)])
+        return ops.measures_at(ops.with_state_and_exclusion(spark.createDataFrame([], calls)), ops.CALL_KEYS).limit(0)
     counts = spark.read.parquet(path)
     return ops.with_rates(counts).select(*ops.CALL_KEYS, *ops.MEASURE_COLUMNS)
 

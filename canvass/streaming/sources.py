@@ -6,9 +6,22 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from canvass.session import configure_session
 from canvass.sources.sinks import committed_versions, version_path
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def configure_streams(spark: SparkSession) -> SparkSession:
+    """Session settings for streams that remember every key: state lies on
+    disk instead of in executor memory, and a batch writes only its changes."""
+    configure_session(spark)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    return spark
+
+
 def stream_table(spark: SparkSession, location: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a table as an append-only stream of its files.
 

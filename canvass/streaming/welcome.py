@@ -1,37 +1,41 @@
 """Welcome messages produced continuously as form responses arrive, once each.
 
-Each micro-batch (``foreachBatch``):
-
-1. keeps the batch's form-sheet rows (sources absent from the contact-sheet
-   registry) in a raw folder, one sub-folder per batch;
-2. builds outbox rows for the batch's own rows, using the header columns of
-   every form seen so far, plus the earlier rows of any form whose header
-   arrived only now, so a late header still releases its data rows;
-3. drops rows already emitted by earlier batches and appends the rest as
-   the batch's own outbox sub-folder.
-
-Sub-folders are keyed by batch id and overwritten on replay, and step 3
-only looks at earlier batches, so a restart neither loses nor repeats a
-message.
+Form sheets stream in as rows in any order.  Header rows and data rows meet in
+a stream-to-stream join by form: Spark keeps headers for later responses, and
+responses for a header that is still missing, in its state store.  A batch so
+reads only its own rows and the state of the forms it touches.
+
+The file sink commits each batch's messages together with the checkpoint, so a
+restart neither loses nor repeats one; rows that arrive again are dropped by
+their key.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from canvass.operators import messaging as ops
 from canvass.schemas import SHEET_ROWS
 from canvass.session import configure_session, new_work_dir
 from canvass.sources.sinks import path_exists
-from canvass.sources.tables import broadcast_if_small, read_table
-from canvass.streaming.sources import stream_table
+from canvass.sources.tables import read_table
+from canvass.streaming.sources import configure_streams, stream_table
+
+OUTBOX = StructType([StructField(c, LongType() if c == "row_no" else StringType()) for c in ops.OUTBOX_COLUMNS])
 
-BATCH_COLUMN = "batch_id"
+# The responses of one form are dealt over so many keys, each with a copy of its header.
+SHARES = 32
 
 
-def _batch_path(root: str, batch_id: int) -> str:
-    return f"{root}/{BATCH_COLUMN}={batch_id}"
+def welcome_messages(rows: DataFrame, registry: DataFrame, templates: DataFrame) -> DataFrame:
+    """The welcome outbox of a stream of sheet rows."""
+    forms = ops.form_rows(rows, registry)
+    headers = ops.form_columns(forms).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    responses = forms.where(F.col("row_no") > ops.HEADER_ROW).withColumn("share", F.pmod("row_no", F.lit(SHARES)).cast("int"))
+    addressed = ops.read_responses(responses.join(headers, ["source_id", "share"]))
+    return ops.welcome_outbox(addressed, templates).dropDuplicates(["source_id", "row_no"]).select(*ops.OUTBOX_COLUMNS)
 
 
 def start_welcome_stream(
@@ -39,42 +43,18 @@ def start_welcome_stream(
     out_dir: str, max_files_per_trigger: int | None = None, available_now: bool = True,
 ):
     """Start (or resume from ``out_dir``'s checkpoint) the streaming welcome outbox."""
-    configure_session(spark)
+    configure_streams(spark)
     rows = stream_table(spark, sheet_rows_location, SHEET_ROWS, max_files_per_trigger)
-    raw_root, outbox_root = f"{out_dir}/raw", f"{out_dir}/outbox"
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        forms = ops.form_rows(batch, registry).dropDuplicates(["source_id", "row_no"])
-        forms.write.mode("overwrite").parquet(_batch_path(raw_root, batch_id))
-        seen = session.read.option("basePath", raw_root).parquet(raw_root).where(
-            F.col(BATCH_COLUMN) <= batch_id
-        ).select("source_id", "row_no", "cells")
-        # Header columns of every form seen so far: one small row per form.
-        columns = ops.form_columns(seen.where(F.col("row_no") == ops.HEADER_ROW))
-        # Candidates: this batch's rows, plus earlier rows of forms whose
-        # header arrived only now (they could not be addressed before).
-        new_headers = forms.where(F.col("row_no") == ops.HEADER_ROW).select("source_id")
-        released = seen.join(broadcast_if_small(new_headers), "source_id", "left_semi")
-        candidates = forms.unionByName(released).dropDuplicates(["source_id", "row_no"])
-        messages = ops.welcome_outbox(ops.form_responses(candidates, columns), templates)
-        if path_exists(session, outbox_root):
-            sent = session.read.option("basePath", outbox_root).parquet(outbox_root).where(
-                F.col(BATCH_COLUMN) < batch_id
-            ).select("source_id", "row_no")
-            messages = messages.join(sent, ["source_id", "row_no"], "left_anti")
-        messages.select(*ops.OUTBOX_COLUMNS).write.mode("overwrite").parquet(_batch_path(outbox_root, batch_id))
-
-    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{out_dir}/_checkpoint")
+    writer = welcome_messages(rows, registry, templates).writeStream.format("parquet").option(
+        "path", f"{out_dir}/outbox").option("checkpointLocation", f"{out_dir}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def read_welcome_outbox(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    root = f"{out_dir}/outbox"
-    if not path_exists(spark, root):
-        return None
-    return spark.read.option("basePath", root).parquet(root).select(*ops.OUTBOX_COLUMNS)
+def read_welcome_outbox(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The messages of all committed batches."""
+    outbox = f"{out_dir}/outbox"
+    return spark.read.schema(OUTBOX).parquet(outbox) if path_exists(spark, outbox) else spark.createDataFrame([], OUTBOX)
 
 
 def welcome_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +66,4 @@ def welcome_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "sheet_sources"), read_table(spark, data_dir, "form_templates"), out_dir,
     )
     query.awaitTermination()
-    result = read_welcome_outbox(spark, out_dir)
-    if result is None:
-        empty = spark.createDataFrame([], SHEET_ROWS)
-        return ops.welcome_outbox(ops.form_responses(empty), read_table(spark, data_dir, "form_templates"))
-    return result
+    return read_welcome_outbox(spark, out_dir)
