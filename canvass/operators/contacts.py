@@ -283,6 +283,42 @@ def consolidate_contacts(
     }
 
 
+def held_back(decided: DataFrame) -> DataFrame:
+    """The inserts that wait for an earlier one with the same key, as pending rows."""
+    return decided.where((F.col("action") == INSERT) & ~F.col("kept")).drop("email_row", "phone_row", "action", "conflict", "kept")
+
+
+def matchable(master: DataFrame, pending: DataFrame) -> DataFrame:
+    """The master rows that share a key with a pending row, and the last row, after which new ones are numbered."""
+    emails = pending.select(F.col("email").alias("_e")).where("_e IS NOT NULL").distinct()
+    phones = pending.select(F.col("phone").alias("_p")).where("_p IS NOT NULL").distinct()
+    last = master.agg(F.max("row_no").alias("_last"))
+    near = master.join(emails, normalize_email("email") == F.col("_e"), "left_semi").unionByName(
+        master.join(phones, normalize_phone("phone") == F.col("_p"), "left_semi")).unionByName(
+        master.join(last, F.col("row_no") == F.col("_last"), "left_semi"))
+    return near.dropDuplicates(["row_no"])
+
+
+def drain_held(master: DataFrame, held: DataFrame) -> tuple[DataFrame, int]:
+    """Consolidate held-back rows round by round until none is left: (new master, rounds run).
+
+    A round can only match and change master rows that share a key with a held
+    row, or that an earlier round has added.  These alone are carried from round
+    to round, so a round costs as much as what is still held.  Each round keeps
+    at least the first insert, so the loop ends.
+    """
+    checkpoint_root(master.sparkSession)
+    near, rounds = matchable(master, held).checkpoint(), 0
+    while not held.isEmpty():
+        rounds += 1
+        classified = classify_contacts(match_contacts(held, near)).checkpoint()
+        decided = attach_kept(classified, dedupe_inserts(classified)).checkpoint()
+        added = merge_contacts(decided.where(F.col("action") == INSERT), near)
+        near = patch_contacts(near, decided).unionByName(added).checkpoint()
+        held = held_back(decided)
+    return master.join(near.select("row_no"), "row_no", "left_anti").select(*near.columns).unionByName(near), rounds
+
+
 def classification_counts_by_source(validation: DataFrame, decided: DataFrame) -> DataFrame:
     """Per valid source: pending rows by outcome of one consolidation run."""
     a = F.col("action")

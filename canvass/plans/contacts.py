@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canvass.functions.time import date_literal
 from canvass.operators import contacts as ops
 from canvass.operators.identity import contact_identity_clusters as identity_clusters
 from canvass.schemas import LEDGER
@@ -82,7 +83,7 @@ def classify_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _batch(spark, data_dir)["deduped"].select("source_id", "row_no", "kept")
+    return ops.dedupe_inserts(_classified(spark, data_dir)).select("source_id", "row_no", "kept")
 
 
 def patch_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,13 +91,12 @@ def patch_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    registry, grid, master = _inputs(spark, data_dir)
-    b = ops.consolidate_contacts(registry, grid, master, empty_ledger(spark), AS_OF)
-    return ops.merge_contacts(b["deduped"], master)
+    return ops.merge_contacts(ops.dedupe_inserts(_classified(spark, data_dir)), read_table(spark, data_dir, "master_contacts"))
 
 
 def mark_synced(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _batch(spark, data_dir)["ledger_rows"]
+    classified = _classified(spark, data_dir)
+    return ops.mark_synced(ops.attach_kept(classified, ops.dedupe_inserts(classified)), AS_OF)
 
 
 def classification_counts_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,25 +142,31 @@ def contact_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(result["master_path"])
 
 
-def consolidation_until_drained(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeat the consolidation, feeding back master and ledger, until no
-    source row is pending; ``rounds`` is the number of runs.
+def run_until_drained(
+    spark: SparkSession, registry: DataFrame, grid: DataFrame, initial_master: DataFrame,
+    folders: RunFolders, as_of: dt.datetime = AS_OF,
+) -> tuple[str, int]:
+    """Consolidate until no source row is pending: (path of the new master list, rounds run).
 
-    A run that leaves as many rows pending as the one before fails the job.
+    The first round reads the sheets; the others work on the rows that it held
+    back.  Their outcome is one more master snapshot, and then one more entry in
+    the ledger, so a run that stops in between is simply started again.
     """
-    registry, grid, master = _inputs(spark, data_dir)
+    result = run_consolidation(spark, registry, grid, initial_master, folders, as_of)
+    batch = result["batch"]
+    batch["validation"].unpersist()
+    held = ops.held_back(batch["decided"]).checkpoint()
+    if held.isEmpty():
+        return result["master_path"], 1
+    master, rounds = ops.drain_held(spark.read.parquet(result["master_path"]), held)
+    path = write_snapshot(master.select(*ops.MASTER_COLUMNS), folders.master)
+    append_log(held.select("source_id", "row_no", date_literal(as_of).alias("synced_date")), folders.ledger,
+               cluster_by="source_id", sort_by="row_no")
+    return path, rounds + 1
+
+
+def consolidation_until_drained(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat the consolidation until no source row is pending; ``rounds`` is the number of runs."""
     folders = RunFolders(new_work_dir(spark, "consolidation-drain"))
-    rounds, before = 0, None
-    while True:
-        rounds += 1
-        result = run_consolidation(spark, registry, grid, master, folders)
-        batch = result["batch"]
-        remaining = ops.pending_contacts(batch["conformed"], read_ledger(spark, folders.ledger))
-        count = remaining.count()
-        batch["validation"].unpersist()
-        if not count:
-            break
-        if before is not None and count >= before:
-            raise RuntimeError(f"run {rounds} left {count} rows pending, no fewer than the run before")
-        before = count
-    return spark.read.parquet(result["master_path"]).withColumn("rounds", F.lit(rounds).cast("int"))
+    path, rounds = run_until_drained(spark, *_inputs(spark, data_dir), folders)
+    return spark.read.parquet(path).withColumn("rounds", F.lit(rounds).cast("int"))

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
+from canvass.operators import contacts as ops
 from canvass.plans import contacts as jobs
 from canvass.plans import contacts_sql as sql
+from canvass.schemas import MASTER_CONTACTS, SHEET_ROWS, SHEET_SOURCES
+from canvass.sources.folders import RunFolders
 from tests.oracle import assert_same
 
 CASES = [
@@ -77,20 +82,50 @@ def test_identity_clusters_match_union_find(spark, data_dir):
         assert (r.cluster_source_id, r.cluster_row_no) == expected[(r.source_id, r.row_no)]
 
 
-def test_a_chain_of_linked_rows_drains(spark, monkeypatch):
-    # Made-up sheet: each row shares its phone with the next, so most are held back at first.
-    from canvass.schemas import MASTER_CONTACTS, SHEET_ROWS, SHEET_SOURCES
-
-    cells = [["Email", "Phone", "First Name", "Last Name", "Synced Date"]]
-    cells += [[f"p{k // 2}@example.org", f"313555{(k + 1) // 2:04d}", "A", "B", ""] for k in range(12)]
-    tables = {
-        "sheet_sources": spark.createDataFrame([("s", 1, "u", "w", "")], SHEET_SOURCES),
-        "sheet_rows": spark.createDataFrame([("s", k + 1, c) for k, c in enumerate(cells)], SHEET_ROWS),
-        "master_contacts": spark.createDataFrame([], MASTER_CONTACTS),
-    }
-    monkeypatch.setattr(jobs, "read_table", lambda _spark, _dir, name: tables[name])
-    out = jobs.consolidation_until_drained(spark, "unused")
-    assert {r.email for r in out.collect()} == {f"p{k}@example.org" for k in range(6)}
+def _repeat_whole_runs(spark, tables, folder):
+    """The plain way: read the sheets again for each round, until no row is pending."""
+    folders, rounds = RunFolders(folder), 0
+    while True:
+        rounds += 1
+        run = jobs.run_consolidation(spark, *tables, folders)
+        if ops.pending_contacts(run["batch"]["conformed"], jobs.read_ledger(spark, folders.ledger)).isEmpty():
+            return spark.read.parquet(run["master_path"]), rounds
+
+
+def _made_up_sheet(spark, contacts, master=()):
+    """A sheet of (email, phone) rows, its registry, and a master list."""
+    cells = [["Email", "Phone", "First Name", "Last Name", "Synced Date"], *([e, p, "A", "B", ""] for e, p in contacts)]
+    return (
+        spark.createDataFrame([("s", 1, "u", "w", "")], SHEET_SOURCES),
+        spark.createDataFrame([("s", k + 1, c) for k, c in enumerate(cells)], SHEET_ROWS),
+        spark.createDataFrame([(k, "M", "N", e, p) for k, e, p in master], MASTER_CONTACTS),
+    )
+
+
+def test_held_rows_drain_as_whole_runs_would(spark, tmp_path):
+    # Made-up contacts that share keys, so that rows wait, patch and overwrite each other over some rounds.
+    contacts = [(f"c{k // 2}@x.org", f"734555{(k + 1) // 2:04d}") for k in range(6)] + [
+        ("", ""), ("e1@x.org", ""), ("e1@x.org", "3135550001"), ("new@x.org", "3135550003"), ("c1@x.org", "3135550009")]
+    master = [(3, "E1@x.org", "(313) 555-0002"), (5, "e1@x.org", None), (9, None, "3135550003"), (20, "other@x.org", "1")]
+    tables = _made_up_sheet(spark, contacts, master)
+    want, rounds = _repeat_whole_runs(spark, tables, f"{tmp_path}/whole")
+    folders = RunFolders(f"{tmp_path}/drain")
+    path, got_rounds = jobs.run_until_drained(spark, *tables, folders)
+    assert got_rounds == rounds > 2
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == sorted(map(tuple, want.collect()))
+    ledger = jobs.read_ledger(spark, folders.ledger)
+    assert sorted(r.row_no for r in ledger.collect()) == list(range(2, len(contacts) + 2))
+
+
+def test_a_chain_of_over_a_hundred_linked_rows_drains(spark, tmp_path):
+    # Made-up sheet: each row shares its phone or its email with the next one of the chain, in mixed order.
+    chain = [(f"p{k // 2}@example.org", f"313555{(k + 1) // 2:04d}") for k in range(104)]
+    random.Random(8).shuffle(chain)
+    folders = RunFolders(str(tmp_path))
+    path, rounds = jobs.run_until_drained(spark, *_made_up_sheet(spark, chain), folders)
+    emails = {r.email for r in spark.read.parquet(path).collect()}
+    assert rounds > 2 and emails <= {e for e, _ in chain} and len(emails) > 26
+    assert jobs.read_ledger(spark, folders.ledger).count() == 104
 
 
 def test_consolidation_drains_and_keeps_every_master_row(spark, data_dir):
