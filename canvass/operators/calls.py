@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.functions.measures import rating_in, rating_value, safe_rate
-from canvass.functions.text import contains_ci
+from canvass.functions.text import contains_ci, normalize_phone
+from canvass.operators.running import running_totals
 
 CALL_COLUMNS = ["voter_phone", "voter_id", "date_called", "service_account", "caller_login", "result"]
 
@@ -378,12 +379,9 @@ def voter_attempts(base: DataFrame) -> DataFrame:
 def cumulative_campaign_progress(base: DataFrame) -> DataFrame:
     """Daily and running totals of dials, conversations and positive IDs.
 
-    The running sums are a window over the per-date table (one row per
-    campaign day), never over call rows, so the single ordered window stays
-    as small as the calendar.
+    Dates are kept as written, some with a time of day, so there may be many:
+    the running sums are computed in slices of dates.
     """
-    from pyspark.sql.window import Window
-
     daily = (
         reported_calls(base)
         .where(F.col("date_called").isNotNull())
@@ -394,10 +392,32 @@ def cumulative_campaign_progress(base: DataFrame) -> DataFrame:
             F.count_if(F.coalesce(rating_in("rating", *POSITIVE_COUNT_RANGE), F.lit(False))).alias("positive_ids"),
         )
     )
-    upto = Window.orderBy("date_called").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return daily.select(
-        "date_called", "dials", "conversations", "positive_ids",
-        F.sum("dials").over(upto).alias("cumulative_dials"),
-        F.sum("conversations").over(upto).alias("cumulative_conversations"),
-        F.sum("positive_ids").over(upto).alias("cumulative_positive_ids"),
-    ).orderBy("date_called")
+    sums = {f"cumulative_{c}": F.col(c) for c in ("dials", "conversations", "positive_ids")}
+    return running_totals(daily, [], [F.col("date_called").asc()], sums, include_current=True).orderBy("date_called")
+
+
+# Results after which a call needs no repeat, and the one that bars its number.
+SETTLED_RESULTS = ("wrong", "moved", "talked", "refused", "deceased", "disconnected", "spanish")
+BARRED_RESULT = "remove number"
+
+
+def redial_list(base: DataFrame, call_results: DataFrame) -> DataFrame:
+    """Voters to dial again: some call counts for the report, none settled the
+    matter, and nobody who was reached at one of their numbers asked for its removal.
+
+    ``base`` is the call table of ``call_base``; results are looked up in all
+    logged versions of a call.  ``phone`` is the number of the last call that has one.
+    """
+    settled = call_results.where(F.lower("result").rlike("|".join(SETTLED_RESULTS))).select(F.col("id").alias("_settled")).distinct()
+    barred = call_results.where(contains_ci("result", BARRED_RESULT)).select(normalize_phone("voter_phone").alias("_barred")).where(
+        "_barred IS NOT NULL").distinct()
+    calls = base.where("voter_id <> ''").withColumn("phone", normalize_phone("voter_phone"))
+    known = calls.join(settled, F.col("id") == F.col("_settled"), "left").join(barred, F.col("phone") == F.col("_barred"), "left")
+    voters = known.groupBy(F.upper("voter_id").alias("voter_id")).agg(
+        F.max_by("phone", F.when(F.col("phone").isNotNull(), F.struct("date_called", "id"))).alias("phone"),
+        F.count("*").alias("attempts"), F.max("date_called").alias("last_called"),
+        F.bool_or(~F.col("excluded")).alias("_reported"),
+        F.bool_or(F.col("disposition").isNotNull() | F.col("_settled").isNotNull()).alias("_done"),
+        F.count("_barred").alias("_barred"))
+    return voters.where("_reported AND NOT _done AND _barred = 0 AND phone IS NOT NULL").select(
+        "voter_id", "phone", "attempts", "last_called")

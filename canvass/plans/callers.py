@@ -54,7 +54,7 @@ def caller_report(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str,
     """
     paths = {name: f"{out_dir}/{name}" for name in (
         "caller_shifts", "caller_metrics", "shifts_by_date", "top_callers", "returner_histogram",
-        "ready_minutes_by_date", "approx_ready_minutes_quantiles", "caller_retention_by_week")}
+        "ready_minutes_by_date", "approx_ready_minutes_quantiles", "caller_retention_by_week", "caller_shift_gaps")}
     _shifts(spark, data_dir).write.mode("overwrite").parquet(paths["caller_shifts"])
     shifts = spark.read.parquet(paths["caller_shifts"])
     reports = {
@@ -62,7 +62,7 @@ def caller_report(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str,
         "top_callers": ops.top_callers, "returner_histogram": ops.returner_histogram,
         "ready_minutes_by_date": ops.ready_minutes_by_date,
         "approx_ready_minutes_quantiles": ops.approx_ready_minutes_quantiles,
-        "caller_retention_by_week": ops.caller_retention_by_week,
+        "caller_retention_by_week": ops.caller_retention_by_week, "caller_shift_gaps": ops.caller_shift_gaps,
     }
     for name, build in reports.items():
         build(shifts).write.mode("overwrite").parquet(paths[name])

@@ -100,3 +100,7 @@ def cumulative_campaign_progress(spark: SparkSession, data_dir: str) -> DataFram
 def line_day_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     shifts = caller_ops.caller_shifts(read_table(spark, data_dir, "callers"))
     return caller_ops.line_day_scorecard(_base(spark, data_dir), shifts)
+
+
+def redial_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.redial_list(_base(spark, data_dir), read_table(spark, data_dir, "call_results"))

@@ -231,3 +231,21 @@ SELECT email, CAST(count(*) AS BIGINT) AS shift_days, avg(gap) AS mean_gap_days,
   CAST(max(gap) AS INTEGER) AS max_gap_days, max(date) AS last_shift
 FROM g GROUP BY email
 """
+
+_SETTLED = "wrong|moved|talked|refused|deceased|disconnected|spanish"
+_PHONE = "nullif(right(regexp_replace(voter_phone, '[^0-9]', '', 'g'), 10), '')"
+
+REDIAL_LIST_SQL = f"""
+WITH done AS (SELECT DISTINCT id FROM call_results WHERE regexp_matches(lower(result), '{_SETTLED}')),
+barred AS (SELECT DISTINCT {_PHONE} AS phone FROM call_results WHERE result ILIKE '%remove number%'),
+calls AS (SELECT *, {_PHONE} AS phone, upper(voter_id) AS voter FROM ({CALL_BASE_SQL}) WHERE voter_id <> ''),
+bad AS (SELECT voter FROM calls WHERE disposition IS NOT NULL OR id IN (SELECT id FROM done)
+        OR phone IN (SELECT phone FROM barred WHERE phone IS NOT NULL)),
+good AS (SELECT voter FROM calls WHERE NOT excluded),
+ranked AS (SELECT voter, phone, row_number() OVER (PARTITION BY voter ORDER BY date_called DESC NULLS LAST, id DESC) AS rn
+           FROM calls WHERE phone IS NOT NULL),
+totals AS (SELECT voter, count(*) AS attempts, max(date_called) AS last_called FROM calls GROUP BY voter)
+SELECT t.voter AS voter_id, r.phone, t.attempts, t.last_called
+FROM totals t JOIN ranked r ON r.voter = t.voter AND r.rn = 1
+WHERE t.voter IN (SELECT voter FROM good) AND t.voter NOT IN (SELECT voter FROM bad)
+"""
