@@ -24,11 +24,10 @@ def test_lines_keep_one_of_each_group(spark):
     odd = [(1000, None), (1001, ""), (1002, "\n\n"), (None, rows[0][1]), (1003, rows[5][1]), (1003, rows[5][1])]
     docs = spark.createDataFrame([(*r, "x", 0) for r in rows + odd], "doc_id long, text string, node string, n_chars int")
     got = {(r["doc_id"], r["line_no"]) for r in repeated_lines(docs).collect()}
-    want = repeats | {(1003, 0), (1003, 1)}
-    assert got <= want and len(got) >= 0.95 * len(want)
+    assert got == repeats | {(k, 2) for k in range(1, 240)} | {(i, k) for i in (1003, None) for k in range(3)}
     texts = {r["doc_id"]: r["text"] for r in without_repeated_lines(docs).collect()}
-    assert texts[0] == rows[0][1] and texts[1000] is None and texts[1003] == "short line"
-    assert texts[8] == rows[8][1].split("\n")[0] + "\nshort line"
+    assert texts[0] == rows[0][1] and texts[1000] is None and 1003 not in texts and None not in texts
+    assert texts[8] == rows[8][1].split("\n")[0]
     assert without_repeated_lines(docs.limit(0)).collect() == []
 
 
@@ -59,25 +58,36 @@ def test_every_pair_of_similar_lines_is_found(spark):
     assert len(want) > 300 and got == want
 
 
-def test_passages_with_substitutions_are_found(spark):
+def holds(text, item):
+    """Whether a text holds an item, by comparing all places."""
+    span = min(len(item), 13)
+    allowed = 2 if span >= 10 else span >= 8
+    return span >= 3 and any(
+        sum(a != b for a, b in zip(text[t:t + span], item[i:i + span], strict=True)) <= allowed
+        for i in range(len(item) - span + 1) for t in range(len(text) - span + 1))
+
+
+def test_passages_of_all_lengths_equal_a_plain_comparison(spark):
     rng = random.Random(2)
-    items = [words(rng, n) for n in (14, 25, 40, 10)]
-    rows, want = [], set()
-    for k in range(200):
-        text = words(rng, rng.choice([0, 5, 400]))
-        if k % 2:
-            item = rng.randrange(4)
-            part = list(items[item])
-            start = rng.randint(0, max(0, len(part) - 13))
-            part = part[start:start + 13]
-            for at in rng.sample(range(len(part)), 2 if len(part) == 13 else 0):
-                part[at] = "other"
-            text[len(text) // 2:len(text) // 2] = part
-            want.add((k, item))
-        rows.append((k, "  ".join(text).title() + "!"))
-    docs = spark.createDataFrame([(*r, 1) for r in rows + [(900, None), (901, ""), (902, "x " * 50_000)]], "doc_id long, text string, item_id int")
-    bench = spark.createDataFrame([(k, " ".join(w), "y") for k, w in enumerate(items)] + [(8, None, "y"), (9, "too short", "y")],
+    items = [words(rng, n) for n in range(1, 41)]
+    rows = []
+    for k in range(400):
+        text = words(rng, rng.choice([0, 5, 60]))
+        part = list(items[k % 40])
+        start = rng.randint(0, max(0, len(part) - 13))
+        part = part[start:start + 13]
+        for at in rng.sample(range(len(part)), min(len(part), k // 40 % 4)):
+            part[at] = "other"
+        text[len(text) // 2:len(text) // 2] = part
+        rows.append((k if k % 7 else None, text))
+    want = {(k, i) for k, text in rows for i, item in enumerate(items) if holds(text, item)}
+    texts = [(k, "  ".join(text).title() + "!") for k, text in rows]
+    docs = spark.createDataFrame([(*r, 1) for r in texts + texts[:3] + [(900, None), (901, ""), (902, "x " * 50_000)]],
+                                 "doc_id long, text string, item_id int")
+    bench = spark.createDataFrame([(k, " ".join(w), "y") for k, w in enumerate(items)] + [(80, None, "y"), (81, "x", "y")],
                                   "item_id long, text string, doc_id string")
     assert {tuple(r) for r in contaminated(docs, bench).collect()} == want
-    assert without_benchmark(docs, bench).count() == 203 - len(want)
-    assert contaminated(docs.limit(0), bench).collect() == [] and contaminated(docs, bench.limit(0)).collect() == []
+    clean = sum(not any(holds(text, item) for item in items) for _, text in rows + rows[:3])
+    assert without_benchmark(docs, bench).count() == clean + 3
+    for d, b in ((docs.limit(0), bench), (docs, bench.limit(0))):
+        assert contaminated(d, b).collect() == []
