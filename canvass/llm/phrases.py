@@ -39,8 +39,8 @@ NO_LANGUAGE = "und"
 # A phrase is dropped if a longer one around it occurs at least half as often.
 COVER_PERCENT = 50
 
-CHUNK_BYTES = 2 << 20
-BLOCK_RUNS = 1_000_000
+CHUNK_BYTES = 1 << 20
+BLOCK_RUNS = 500_000
 SALTS = 64
 RANKED = ["lang", "phrase", "a", "l", "r", "score"]
 
@@ -73,7 +73,7 @@ def _salt(lang: str) -> int:
 
 
 def read_words(batch: pa.RecordBatch) -> Iterator[Words]:
-    """The words of a batch of texts, in chunks of some megabytes that never cut a text."""
+    """The words of a batch of texts, in chunks of about a megabyte that never cut a text."""
     data, bounds = text_bytes(batch.column("text"))
     langs = batch.column("lang").dictionary_encode()
     salts = np.array([_salt(x) for x in langs.dictionary.to_pylist()], np.uint64)[langs.indices.to_numpy()]
