@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
+from canvass.operators import roster as ops
 from canvass.plans import roster as jobs
 from canvass.plans import roster_sql as sql
 from tests.oracle import assert_same
@@ -50,3 +54,15 @@ def test_roster_sync_until_stable_settles(spark, data_dir):
     once = jobs.roster_sync(spark, data_dir)
     assert out.count() == once.count()
     assert out.select("hub", "row_no").distinct().count() == out.count()
+
+
+def test_event_calendar_counts_each_newest_signup_in_its_week(spark, data_dir):
+    # Made-up signups: a Sunday and the Monday after it fall into different weeks.
+    rows = [("North", 1, dt.datetime(2021, 5, 2, 23), True), ("North", 1, dt.datetime(2021, 5, 3), None),
+            ("North", 2, dt.datetime(2021, 5, 9), True), ("North", 2, None, True)]
+    signups = spark.createDataFrame(rows, "hub string, event_id long, start_date timestamp_ntz, attended boolean")
+    assert sorted(map(tuple, ops.hub_event_calendar(signups).collect())) == [
+        ("North", dt.date(2021, 4, 26), 1, 1, 1), ("North", dt.date(2021, 5, 3), 2, 2, 1)]
+
+    weekly = {r.hub: r.n for r in jobs.hub_event_calendar(spark, data_dir).groupBy("hub").agg(F.sum("signups").alias("n")).collect()}
+    assert weekly == {r.hub: r["count"] for r in jobs.latest_signups(spark, data_dir).groupBy("hub").count().collect()}
