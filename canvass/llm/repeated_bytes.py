@@ -3,9 +3,10 @@
 A byte goes if a string of 200 bytes that covers it also starts anywhere else.
 To find such strings without comparing all positions, each string of 200 bytes
 names one anchor: the smallest hash among the 40-byte strings inside it.  Equal
-strings name equal anchors, so only strings with an anchor that occurs again
-travel, cut out as short passages, and equal ones meet in one task.  There,
-every string of 200 bytes is counted by its hash.
+strings name equal anchors, so only passages around anchors that occur again
+matter.  They are first compared by one hash each: equal passages are repeated
+as a whole.  Only where different passages share an anchor, one of each kind
+travels with its bytes, and every string of 200 bytes in them is compared.
 """
 
 from __future__ import annotations
@@ -15,39 +16,56 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.llm.bits import BITS, in_bitmap, slot, slot_bitmap
-from canvass.llm.tokens import ByteHashes, text_bytes
+from canvass.llm.repetition import is_repeated, repeated_keys
+from canvass.llm.tokens import ByteHashes, mix, text_bytes
 from canvass.session import configure_session, new_work_dir, persist_table
 from canvass.sources.tables import scan_table
 
 LENGTH = 200
 ANCHOR = 40
-_PLACE_BITS = np.uint64(28)
-
-
-def _anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of string starts with one anchor: first start, number of starts, anchor hash."""
-    starts = len(data) - LENGTH + 1
-    if starts <= 0:
-        none = np.zeros(0, np.int64)
-        return none, none, none.astype(np.uint64)
-    hashes = ByteHashes(data)(np.arange(len(data) - ANCHOR + 1), ANCHOR)
-    # The place in the low bits makes the leftmost of equal hashes the smallest.
-    ranked = (hashes >> _PLACE_BITS << _PLACE_BITS) | np.arange(len(hashes), dtype=np.uint64)
-    width = LENGTH - ANCHOR + 1
-    padded = np.full(-(-len(ranked) // width) * width, np.iinfo(np.uint64).max)
-    padded[:len(ranked)] = ranked
-    table = padded.reshape(-1, width)
-    upto = np.minimum.accumulate(table, axis=1).ravel()
-    since = np.minimum.accumulate(table[:, ::-1], axis=1)[:, ::-1].ravel()
-    least = np.minimum(since[:starts], upto[width - 1:width - 1 + starts])
-    first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    places = (least[first] & np.uint64((1 << 28) - 1)).astype(np.int64)
-    return first, np.diff(np.concatenate([first, [starts]])), hashes[places]
+_PLACE_BITS = np.uint64(31)
+
+
+class Anchors:
+    """The passages of one text: runs of string starts that name the same anchor.
+
+    ``first`` and ``count`` are a run's first start and its number of starts,
+    ``keys`` the anchors' hashes.  ``inner`` tells that an anchor stands at
+    several places of its passage, so that strings may repeat inside it.
+    """
+
+    def __init__(self, data: np.ndarray):
+        starts = max(0, len(data) - LENGTH + 1)
+        if not starts:
+            self.first = self.count = np.zeros(0, np.int64)
+            self.keys, self.inner = np.zeros(0, np.uint64), np.zeros(0, bool)
+            return
+        self.hashes = ByteHashes(data)
+        hashes = self.hashes(np.arange(len(data) - ANCHOR + 1), ANCHOR)
+        # The place in the low bits makes the leftmost of equal hashes the smallest.
+        ranked = (hashes >> _PLACE_BITS << _PLACE_BITS) | np.arange(len(hashes), dtype=np.uint64)
+        width = LENGTH - ANCHOR + 1
+        padded = np.full(-(-len(ranked) // width) * width, np.iinfo(np.uint64).max)
+        padded[:len(ranked)] = ranked
+        table = padded.reshape(-1, width)
+        upto = np.minimum.accumulate(table, axis=1).ravel()
+        since = np.minimum.accumulate(table[:, ::-1], axis=1)[:, ::-1].ravel()
+        least = np.minimum(since[:starts], upto[width - 1:width - 1 + starts])
+        moves = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+        keys = hashes[(least[moves] & np.uint64((1 << int(_PLACE_BITS)) - 1)).astype(np.int64)]
+        # In periodic text the place moves on with every start, but the anchor's hash stays.
+        new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        self.first, self.keys = moves[new], keys[new]
+        self.count = np.diff(np.concatenate([self.first, [starts]]))
+        self.inner = np.diff(np.concatenate([new, [len(keys)]])) > 1
+
+    def passages(self) -> np.ndarray:
+        """One hash for each whole passage."""
+        return self.hashes(self.first, self.count + LENGTH - 1) if len(self.first) else self.keys
 
 
 def _texts(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -56,86 +74,96 @@ def _texts(texts: pa.Array) -> Iterator[np.ndarray]:
         yield flat[lo:hi]
 
 
-def _anchor_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = np.concatenate([np.zeros(0, np.uint64), *(_anchors(data)[2] for data in _texts(batch.column("text")))])
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], names=["anchor"])
+def _anchor_keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    for data in _texts(batch.column("text")):
+        found = Anchors(data)
+        yield np.repeat(found.keys, np.where(found.inner, 2, 1))
+
 
+def _places(row: int, first: np.ndarray) -> np.ndarray:
+    """One hash for each passage's place in the corpus."""
+    return mix(first.astype(np.uint64) * np.uint64(2) + np.uint64(1) + mix(np.array([row], np.int64).view(np.uint64)))
 
-def _passages(repeated):
-    """The passages around anchors that occur again."""
+
+def _kinds(repeated):
+    """Hashes of the passages around anchors that may occur again."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, firsts, keys, parts = [], [], [], []
+            columns = [[np.zeros(0, t)] for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64, np.uint64, bool)]
             for row, data in zip(batch.column("row").to_pylist(), _texts(batch.column("text")), strict=True):
-                first, count, key = _anchors(data)
-                for k in np.flatnonzero(in_bitmap(repeated.value, key >> np.uint64(64 - BITS))):
-                    parts.append(data[first[k]:first[k] + count[k] + LENGTH - 1].tobytes())
-                    firsts.append(first[k])
-                    keys.append(key[k])
-                    rows.append(row)
-                if len(parts) > 20_000:
-                    yield _passage_batch(rows, firsts, keys, parts)
-                    rows, firsts, keys, parts = [], [], [], []
-            yield _passage_batch(rows, firsts, keys, parts)
+                found = Anchors(data)
+                k = np.flatnonzero(is_repeated(repeated.value, found.keys))
+                first = found.first[k]
+                values = (np.full(len(k), row), first, first + found.count[k] + LENGTH - 1, found.keys[k], found.passages()[k],
+                          _places(row, first), found.inner[k])
+                for column, value in zip(columns, values, strict=True):
+                    column.append(value)
+            arrays = [np.concatenate(c) for c in columns]
+            yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64) if a.dtype == np.uint64 else a) for a in arrays],
+                                             names=["row", "low", "high", "anchor", "passage", "place", "inner"])
 
     return run
 
 
-def _passage_batch(rows, firsts, keys, parts) -> pa.RecordBatch:
-    """Passages to send.  Of equal ones only the first travels, marked as repeated; the others are settled here."""
-    sizes, seen, again = [len(p) for p in parts], {}, np.zeros(len(parts), bool)
-    keys = np.array(keys, np.uint64).view(np.int64)
-    for k, part in enumerate(parts):
-        if (known := seen.setdefault(part, k)) != k:
-            again[known] = again[k] = True
-            keys[k], parts[k] = rows[k] ^ k, None  # nothing to meet: spread them
-    return pa.RecordBatch.from_arrays(
-        [pa.array(rows, pa.int64()), pa.array(firsts, pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys), pa.array(again),
-         pa.array(parts, pa.binary())], names=["row", "first", "size", "anchor", "again", "passage"])
+def _passages(chosen):
+    """The bytes of the passages at chosen places."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data in zip(batch.column("row").to_pylist(), _texts(batch.column("text")), strict=True):
+                found = Anchors(data)
+                k = np.flatnonzero(in_bitmap(chosen.value, _places(row, found.first) >> np.uint64(64 - BITS)))
+                if len(k):
+                    first = found.first[k]
+                    parts = [data[a:b].tobytes() for a, b in zip(first, first + found.count[k] + LENGTH - 1, strict=True)]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(k), row)), pa.array(first), pa.array(found.keys[k].view(np.int64)), pa.array(parts, pa.binary())],
+                        names=["row", "first", "anchor", "passage"])
+
+    return run
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of string starts whose strings occur again.  Equal strings are all in this task."""
-    rows, firsts, counts, known, hashes = [], [], [], [], [np.zeros(0, np.uint64)]
+    """Runs of string starts whose strings occur again.  Passages arrive sorted by anchor, and go once theirs is done."""
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        settled = batch.filter(pc.is_null(batch.column("passage")))
-        low = settled.column("first").to_numpy()
-        yield pa.RecordBatch.from_arrays(
-            [settled.column("row"), pa.array(low), pa.array(low + settled.column("size").to_numpy())], names=["row", "low", "high"])
-        batch = batch.filter(pc.is_valid(batch.column("passage")))
         if not len(batch):
             continue
-        passages = batch.column("passage").cast(pa.large_binary())
-        flat, bounds = _binary_bytes(passages)
-        size = np.diff(bounds) - LENGTH + 1
-        rows.append(batch.column("row").to_numpy())
-        firsts.append(batch.column("first").to_numpy())
-        counts.append(size)
-        known.append(batch.column("again").to_numpy(zero_copy_only=False))
-        step = 4096  # passages hashed at a time
-        for k in range(0, len(size), step):
-            lo, n = bounds[:-1][k:k + step], size[k:k + step]
-            within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            hashes.append(ByteHashes(flat[lo[0]:bounds[min(k + step, len(size))]])(np.repeat(lo - lo[0], n) + within, LENGTH))
-    if not rows:
-        return
-    row, first, count, strings = np.concatenate(rows), np.concatenate(firsts), np.concatenate(counts), np.concatenate(hashes)
+        anchors = batch.column("anchor").to_numpy()
+        cut = int(np.searchsorted(anchors, anchors[-1]))
+        if held and (cut or held[-1].column("anchor")[0].as_py() != anchors[-1]):
+            yield _equal_strings([*held, batch.slice(0, cut)])
+            held = []
+        elif cut:
+            yield _equal_strings([batch.slice(0, cut)])
+        held.append(batch.slice(cut))
+    if held:
+        yield _equal_strings(held)
+
+
+def _equal_strings(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Where strings of 200 bytes occur twice or more within the given passages."""
+    passages = pa.Table.from_batches(batches)
+    flat, bounds = _binary_bytes(passages.column("passage").cast(pa.large_binary()).combine_chunks())
+    row, first = (passages.column(c).to_numpy() for c in ("row", "first"))
+    count = np.diff(bounds) - LENGTH + 1
+    begins = np.cumsum(count) - count
+    within = np.arange(count.sum()) - np.repeat(begins, count)
+    strings = ByteHashes(flat[bounds[0]:bounds[-1]])(np.repeat(bounds[:-1] - bounds[0], count) + within, LENGTH)
     order = np.argsort(strings, kind="stable")
     equal = strings[order[1:]] == strings[order[:-1]]
-    again = np.repeat(np.concatenate(known), count)
+    again = np.zeros(len(strings), bool)
     again[order[1:]] |= equal
     again[order[:-1]] |= equal
     edge = np.zeros(len(strings) + 1, bool)
-    begins = np.cumsum(count) - count
     edge[begins] = edge[-1] = True
     opens = np.flatnonzero(again & (edge[:-1] | ~np.concatenate([[False], again[:-1]])))
     closes = np.flatnonzero(again & (edge[1:] | ~np.concatenate([again[1:], [False]])))
     passage = np.searchsorted(begins, opens, "right") - 1
     low = first[passage] + opens - begins[passage]
-    yield pa.RecordBatch.from_arrays([pa.array(row[passage]), pa.array(low), pa.array(low + closes - opens + LENGTH)],
-                                     names=["row", "low", "high"])
+    return pa.RecordBatch.from_arrays([pa.array(row[passage]), pa.array(low), pa.array(low + closes - opens + LENGTH)],
+                                      names=["row", "low", "high"])
 
 
 def _binary_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -175,13 +203,20 @@ def cut_repeated_bytes(docs: DataFrame) -> DataFrame:
     work_dir = new_work_dir(spark, "repeated-bytes")
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).withColumn(
         "row", F.xxhash64("doc_id", "text"))
-    repeated = texts.select("text").mapInArrow(_anchor_keys, "anchor long").groupBy("anchor").count().where("count > 1")
-    bitmap = spark.sparkContext.broadcast(slot_bitmap(repeated.select(slot(F.col("anchor")).alias("slot"))))
-    passages = texts.select("row", "text").mapInArrow(
-        _passages(bitmap), "row long, first long, size long, anchor long, again boolean, passage binary")
+    repeated = spark.sparkContext.broadcast(repeated_keys(texts.select("text"), _anchor_keys))
+    found = persist_table(texts.select("row", "text").mapInArrow(
+        _kinds(repeated), "row long, low long, high long, anchor long, passage long, place long, inner boolean"), f"{work_dir}/passages")
+    kinds = persist_table(found.groupBy("anchor", "passage").agg(
+        F.count("*").alias("n"), F.min("place").alias("place"), F.max("inner").alias("inner")), f"{work_dir}/kinds")
+    whole = found.join(kinds.where("n > 1").select("anchor", "passage"), ["anchor", "passage"]).select("row", "low", "high")
+
+    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("inner").alias("inner")).where("kinds > 1 OR inner")
+    places = kinds.join(mixed.select("anchor"), "anchor").select(slot(F.col("place")).alias("slot"))
+    chosen = spark.sparkContext.broadcast(slot_bitmap(places))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    runs = persist_table(
-        passages.repartition(parts, "anchor").mapInArrow(_repeats, "row long, low long, high long"), f"{work_dir}/runs")
+    partly = (texts.select("row", "text").mapInArrow(_passages(chosen), "row long, first long, anchor long, passage binary")
+              .repartition(parts, "anchor").sortWithinPartitions("anchor").mapInArrow(_repeats, "row long, low long, high long"))
+    runs = persist_table(whole.unionByName(partly), f"{work_dir}/runs")
     of_row = runs.distinct().groupBy("row").agg(F.collect_list(F.struct("low", "high")).alias("runs"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     return texts.join(of_row, "row", "left").select("doc_id", "text", "runs").mapInArrow(
