@@ -237,19 +237,30 @@ def hubs_without_events(hubs: DataFrame, signups: DataFrame, as_of: dt.datetime
     )
 
 
+def member_summary(
+    hubs: DataFrame, hub_events: DataFrame, participations: DataFrame, as_of: dt.datetime = AS_OF,
+) -> DataFrame:
+    """The attendance summary of all hubs, checkpointed.
+
+    It is one row per hub member, far smaller than the signup log it
+    summarises, and does not depend on the rosters.
+    """
+    checkpoint_root(participations.sparkSession)
+    signups = latest_signups(hub_participations(participations, hub_events, hubs))
+    return attendance_summary(signups, as_of).checkpoint(eager=True)
+
+
 def sync_rosters(
     hubs: DataFrame, hub_events: DataFrame, participations: DataFrame, roster: DataFrame,
-    as_of: dt.datetime = AS_OF,
+    as_of: dt.datetime = AS_OF, summary: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The whole roster sync: (new roster, hub error rows).
 
     The member summary feeds the refresh, the appended rows and the idle-hub
-    check, so it is checkpointed once (it is one row per hub member, far
-    smaller than the signup log it summarises).
+    check.  ``summary`` passes one on that was made from the same signups.
     """
-    checkpoint_root(roster.sparkSession)
-    signups = latest_signups(hub_participations(participations, hub_events, hubs))
-    summary = attendance_summary(signups, as_of).checkpoint(eager=True)
+    if summary is None:
+        summary = member_summary(hubs, hub_events, participations, as_of)
     statuses = member_statuses(summary, as_of)
     refreshed = roster_refresh(roster, statuses)
     appended = new_members(summary, roster)

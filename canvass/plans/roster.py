@@ -85,15 +85,16 @@ def hubs_without_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_roster_sync(
     spark: SparkSession, hubs: DataFrame, events: DataFrame, participations: DataFrame,
-    roster: DataFrame, folders: RunFolders, as_of: dt.datetime = AS_OF,
+    roster: DataFrame, folders: RunFolders, as_of: dt.datetime = AS_OF, summary: DataFrame | None = None,
 ) -> tuple[str, int]:
     """One production run: write the new roster as the next snapshot version,
     then append the hub error rows.  Returns (snapshot path, errored hubs).
 
     A stop before the snapshot commits leaves the previous version current;
-    rerunning recomputes the same snapshot from the same inputs.
+    rerunning recomputes the same snapshot from the same inputs.  ``summary``
+    is the member summary of these signups, where there is one already.
     """
-    new_roster, errors = ops.sync_rosters(hubs, events, participations, roster, as_of)
+    new_roster, errors = ops.sync_rosters(hubs, events, participations, roster, as_of, summary)
     path = write_snapshot(new_roster, folders.roster)
     errors = errors.cache()
     errored = errors.count()
@@ -111,23 +112,39 @@ def roster_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether two tables hold the same rows equally often.
+
+    Rows are compared by 128 bits of hashes, so that no whole row is shuffled.
+    """
+    def counted(df: DataFrame, n: int) -> DataFrame:
+        cols = [F.col(c) for c in one.columns]
+        # A null leaves a hash as it was, so the places of nulls are hashed too.
+        nulls = F.concat(*[F.when(c.isNull(), "1").otherwise("0") for c in cols])
+        return df.select(
+            F.xxhash64(nulls, *cols).alias("h"), F.xxhash64(F.lit("other"), *cols, nulls).alias("g"), F.lit(n).alias("n"))
+
+    return counted(one, 1).unionByName(counted(other, -1)).groupBy("h", "g").agg(F.sum("n").alias("n")).where("n <> 0").isEmpty()
+
+
 def roster_sync_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rerun the sync on its own output at one ``as_of`` until nothing changes.
 
-    Each round's roster is a written snapshot, so rounds never stack lineage;
-    the change test is a distributed ``exceptAll`` in both directions.
+    Each round's roster is a written snapshot, so rounds never stack lineage.
+    The signups stay the same, so they are summarised once for all rounds.
     A roster that comes back after having changed would do so forever; that
     fails the job.
     """
     hubs, events, parts = _inputs(spark, data_dir)
     folders = RunFolders(new_work_dir(spark, "roster-stable"))
     current = read_table(spark, data_dir, "roster")
+    summary = ops.member_summary(hubs, events, parts)
     rounds, seen = 0, set()
     while True:
         rounds += 1
-        path, _ = run_roster_sync(spark, hubs, events, parts, current, folders)
+        path, _ = run_roster_sync(spark, hubs, events, parts, current, folders, summary=summary)
         nxt = spark.read.parquet(path)
-        changed = not nxt.exceptAll(current).isEmpty() or not current.exceptAll(nxt).isEmpty()
+        changed = not _same_rows(nxt, current)
         current = nxt
         if not changed:
             break

@@ -66,3 +66,20 @@ def test_event_calendar_counts_each_newest_signup_in_its_week(spark, data_dir):
 
     weekly = {r.hub: r.n for r in jobs.hub_event_calendar(spark, data_dir).groupBy("hub").agg(F.sum("signups").alias("n")).collect()}
     assert weekly == {r.hub: r["count"] for r in jobs.latest_signups(spark, data_dir).groupBy("hub").count().collect()}
+
+
+def test_repeated_sync_summarises_the_signups_once(spark, small_dir, monkeypatch):
+    calls = []
+    summarise = ops.attendance_summary
+    monkeypatch.setattr(ops, "attendance_summary", lambda *args: calls.append(args) or summarise(*args))
+    assert jobs.roster_sync_until_stable(spark, small_dir).first().rounds > 1
+    assert len(calls) == 1
+
+
+def test_changed_rows_are_noticed_wherever_a_null_moves(spark):
+    schema = "hub string, a string, b string"
+    rows = [("North", "x", None), ("North", "x", None), ("South", None, None)]
+    table = spark.createDataFrame(rows, schema)
+    assert jobs._same_rows(table, spark.createDataFrame(rows[::-1], schema))
+    for other in (rows[1:], [("North", None, "x"), *rows[1:]], [*rows[1:], rows[2]]):
+        assert not jobs._same_rows(table, spark.createDataFrame(other, schema))
