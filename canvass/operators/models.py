@@ -90,6 +90,7 @@ def no_show_model(participations: DataFrame, hub_events: DataFrame, hubs: DataFr
     feats = signup_features(participations, hub_events, hubs).where(F.col("attended").isNotNull())
     feats = feats.withColumn("label", F.col("attended").cast("double"))
     feats = feats.withColumn("_t", F.unix_timestamp(F.col("start_date").cast("timestamp")).cast("double"))
+    feats = feats.checkpoint()  # read by every training step
     train, test, _ = _time_split(feats, "_t")
     scored = _fit_and_score(
         train, test, ["event_kind", "start_hour", "start_weekday"],
@@ -126,8 +127,8 @@ def dial_features(base: DataFrame) -> DataFrame:
 
 def contact_reach_model(base: DataFrame) -> DataFrame:
     """Held-out reach predictions: one row per later dial."""
-    feats = dial_features(base)
-    train, test, _ = _time_split(feats.withColumn("_t", F.col("campaign_day")), "_t")
+    feats = dial_features(base).withColumn("_t", F.col("campaign_day")).checkpoint()  # read by every training step
+    train, test, _ = _time_split(feats, "_t")
     scored = _fit_and_score(
         train, test, ["line", "state_prefix", "weekday"],
         ["campaign_day", "earlier_attempts", "earlier_reached"], "label",

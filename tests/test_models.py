@@ -65,3 +65,9 @@ def test_only_outcomes_known_at_signup_count(spark):
     rows = [signup(1, at(2021, 1, 1), at(2021, 1, 10)), signup(2, at(2021, 1, 5), at(2021, 1, 20)), signup(3, at(2021, 1, 12), at(2021, 2, 1))]
     got = signup_features(spark.createDataFrame(rows, PARTICIPATIONS), spark.createDataFrame([], HUB_EVENTS), spark.createDataFrame([], HUBS))
     assert {r.id: (r.prior_signups, r.prior_attended) for r in got.collect()} == {1: (0, 0), 2: (1, 0), 3: (2, 1)}
+
+
+def test_features_are_computed_once_for_training_and_scoring(spark, small_dir):
+    for model in (jobs.contact_reach_model, jobs.no_show_model):
+        plan = model(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert "Window" not in plan and "Join" not in plan
