@@ -169,3 +169,18 @@ def test_identity_clusters_settle_on_a_long_chain(spark):
     got = contact_identity_clusters(master, conformed).collect()
     assert len(got) == n
     assert {(r.cluster_source_id, r.cluster_row_no) for r in got} == {("master", 0)}
+
+
+def test_identity_rounds_carry_only_unsettled_links(spark, tmp_path):
+    from canvass.operators.identity import connected_groups, shared_key_links
+
+    # Made-up rows: 50 pairs with one email each, 50 rows that share nothing, and a chain of 40 rows.
+    rows = [(k, [f"pair{k // 2}"], []) for k in range(100)] + [(k, [f"alone{k}"], []) for k in range(100, 150)]
+    rows += [(k, [f"chain{(k + 1) // 2}"], [f"chain{k // 2}"]) for k in range(200, 240)]
+    links = shared_key_links(spark.createDataFrame(rows, "id long, emails array<string>, phones array<string>"))
+    assert links.count() == 50 + 39
+    roots = {r.node: r.root for r in connected_groups(links, str(tmp_path)).collect()}
+    assert set(roots) == set(range(100)) | set(range(200, 240))
+    assert len({roots[k] for k in range(200, 240)}) == 1 and len(set(roots.values())) == 51
+    assert all(roots[k] == roots[k + 1] for k in range(0, 100, 2))
+    assert spark.read.parquet(f"{tmp_path}/links-1").where("a < 200").isEmpty()
