@@ -90,8 +90,9 @@ def no_show_model(participations: DataFrame, hub_events: DataFrame, hubs: DataFr
     feats = signup_features(participations, hub_events, hubs).where(F.col("attended").isNotNull())
     feats = feats.withColumn("label", F.col("attended").cast("double"))
     feats = feats.withColumn("_t", F.unix_timestamp(F.col("start_date").cast("timestamp")).cast("double"))
+    cut = _time_split(feats, "_t")[2]  # approximate: it may move with the order of written rows
     feats = feats.checkpoint()  # read by every training step
-    train, test, _ = _time_split(feats, "_t")
+    train, test = feats.where(F.col("_t") <= cut), feats.where(F.col("_t") > cut)
     scored = _fit_and_score(
         train, test, ["event_kind", "start_hour", "start_weekday"],
         ["lead_days", "prior_signups", "prior_attended", "prior_rate"], "label",
