@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
+
 from canvass.llm.decontaminate import contaminated, without_benchmark
-from canvass.llm.line_dedup import repeated_lines, without_repeated_lines
+from canvass.llm.line_dedup import _may_have_similar, _runs, repeated_lines, without_repeated_lines
 
 
 def words(rng, n):
@@ -58,6 +60,20 @@ def test_every_pair_of_similar_lines_is_found(spark):
     assert len(want) > 300 and got == want
 
 
+def test_only_lines_that_may_have_a_similar_one_are_compared():
+    rng = np.random.default_rng(3)
+    lines = [rng.integers(0, 20_480, n).astype(np.uint64) for n in range(5, 105)]
+    changed = [line.copy() for line in lines]
+    for k, line in enumerate(changed):
+        line[rng.choice(len(line), len(line) // 5, replace=False)] = k  # as many changes as are allowed
+    others = [rng.integers(0, 20_480, n).astype(np.uint64) for n in range(5, 105)]
+    words, bounds = np.concatenate(lines + others), np.concatenate([[0], np.cumsum([len(x) for x in lines + others])])
+    known = _runs(np.concatenate(changed), np.concatenate([[0], np.cumsum([len(x) for x in changed])]))
+    runs, inside = _runs(words, bounds)
+    may = _may_have_similar(bounds, inside & ~np.isin(runs, known[0][known[1]]))
+    assert may[:100].all() and not may[100:].any()
+
+
 def holds(text, item):
     """Whether a text holds an item, by comparing all places."""
     span = min(len(item), 13)
