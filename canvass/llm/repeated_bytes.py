@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.llm.bits import BITS, in_bitmap, slot, slot_bitmap
-from canvass.llm.tokens import ByteHashes, text_bytes
+from canvass.llm.tokens import ByteHashes, mix, text_bytes
 from canvass.session import configure_session, new_work_dir, persist_table
 from canvass.sources.tables import scan_table
 
@@ -47,7 +47,8 @@ def _anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     least = np.minimum(since[:starts], upto[width - 1:width - 1 + starts])
     first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
     places = (least[first] & np.uint64((1 << 28) - 1)).astype(np.int64)
-    return first, np.diff(np.concatenate([first, [starts]])), hashes[places]
+    # The smallest hashes crowd at the low end, where a bitmap would soon be full: spread them again.
+    return first, np.diff(np.concatenate([first, [starts]])), mix(hashes[places])
 
 
 def _texts(texts: pa.Array) -> Iterator[np.ndarray]:

@@ -4,7 +4,9 @@ import hashlib
 import random
 from collections import Counter
 
-from canvass.llm.repeated_bytes import cut_repeated_bytes
+import numpy as np
+
+from canvass.llm.repeated_bytes import _anchors, cut_repeated_bytes
 
 
 def brute_force(texts):
@@ -35,3 +37,10 @@ def test_equals_brute_force(spark):
     got = sorted(cut_repeated_bytes(docs).drop("kept").collect())
     assert [tuple(r)[1:] for r in got] == brute_force(texts)
     assert cut_repeated_bytes(docs.limit(0)).collect() == []
+
+
+def test_anchors_use_the_whole_range_of_keys():
+    data = np.random.Generator(np.random.PCG64(2)).integers(97, 123, 100_000, dtype=np.uint8)
+    _, _, keys = _anchors(data)
+    shares = np.bincount((keys >> np.uint64(61)).astype(int), minlength=8) / len(keys)
+    assert len(keys) > 1000 and shares.min() > 0.08 and shares.max() < 0.17
