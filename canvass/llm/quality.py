@@ -122,9 +122,8 @@ def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.
     return good
 
 
-def _train(features: np.ndarray, good: np.ndarray, rounds: int = 300) -> np.ndarray:
-    """Logistic regression on soft labels; both classes weigh the same."""
-    x = np.column_stack([features, np.ones(len(features), np.float32)])
+def _train(x: np.ndarray, good: np.ndarray, rounds: int = 300) -> np.ndarray:
+    """Logistic regression on soft labels; both classes weigh the same.  The last column of ``x`` holds ones."""
     share = min(max(float(good.mean()), 0.01), 0.99)
     weight = good / share + (1 - good) / (1 - share)
     w, past = np.zeros(x.shape[1], np.float32), np.full(x.shape[1], 1e-8, np.float32)
@@ -155,14 +154,17 @@ def fit(docs: DataFrame) -> np.ndarray:
     chance = estimate(codes[:, None] // 3 ** np.arange(len(HEURISTICS)) % 3, counts)
     part = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, TRAINING_DOCUMENTS / counts.sum()))
     sample = texts.where(part).toArrow().column("text").combine_chunks()
-    features, good = [], []
+    # Features go straight to where training reads them, as each copy of them would take 64 MB.
+    features, good, n = np.ones((len(sample), SLOTS + 1), np.float32), np.zeros(len(sample)), 0
     for sizes, signals, slots in _look(sample):
         code = _votes(signals) @ 3 ** np.arange(len(HEURISTICS))
-        features.append(slots[sizes > 0])
-        good.append(chance[np.searchsorted(codes, code[sizes > 0])])
-    if not sum(map(len, good)):
+        held = sizes > 0
+        first, n = n, n + int(held.sum())
+        features[first:n, :-1] = slots[held]
+        good[first:n] = chance[np.searchsorted(codes, code[held])]
+    if not n:
         return np.zeros(SLOTS + 1, np.float32)
-    return _train(np.concatenate(features), np.concatenate(good))
+    return _train(features[:n], good[:n])
 
 
 def _score(weights):

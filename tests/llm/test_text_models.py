@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from canvass.llm import language_models
 from canvass.llm.language_models import loss_differences
-from canvass.llm.quality import estimate, good_documents, score_quality
+from canvass.llm.quality import SLOTS, estimate, fit, good_documents, score_quality
 from canvass.llm.toxicity import log_odds, score_toxicity
 
 ODD = [(-1, None), (-2, ""), (-3, " \n\t"), (-4, "a"), (-5, "word " * 30_000)]
@@ -102,3 +103,15 @@ def test_losses_equal_counts_of_all_words_and_pairs(spark, monkeypatch):
         for (both, before), own, by, name in ((models[0], y, 1, "target_loss"), (models[1], 1, scale, "background_loss")):
             losses = [math.log((max(before[p[0]] - own, 0) * by + 0.05 * size) / (max(both[p] - own, 0) * by + 0.05)) for p in pairs[k]]
             assert got[k][name] == pytest.approx(sum(losses) / len(losses), rel=1e-9)
+
+
+def test_quality_training_holds_its_features_once(spark):
+    rng = random.Random(6)
+    docs = spark.createDataFrame([(prose(rng, 20 + k % 9),) for k in range(3000)], "text string")
+    tracemalloc.start()
+    try:
+        fit(docs)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 1.7 * 3000 * (SLOTS + 1) * 4
