@@ -5,7 +5,9 @@ import random
 import numpy as np
 
 from canvass.llm.decontaminate import contaminated, without_benchmark
-from canvass.llm.line_dedup import _may_have_similar, _runs, repeated_lines, without_repeated_lines
+from canvass.llm.line_dedup import _may_have_similar, _runs, _smallest_runs, repeated_lines, without_repeated_lines
+from canvass.llm.repetition import is_repeated, repeated_keys
+from canvass.llm.tokens import mix
 
 
 def words(rng, n):
@@ -107,3 +109,19 @@ def test_passages_of_all_lengths_equal_a_plain_comparison(spark):
     assert without_benchmark(docs, bench).count() == clean + 3
     for d, b in ((docs.limit(0), bench), (docs, bench.limit(0))):
         assert contaminated(d, b).collect() == []
+
+
+def test_smallest_runs_use_the_whole_range_of_keys():
+    letters = np.random.Generator(np.random.PCG64(2)).integers(0, 20_000, 40_000).astype(np.uint64)
+    for keys in _smallest_runs(letters, np.arange(0, 40_001, 20)):
+        shares = np.bincount((keys >> np.uint64(61)).astype(int), minlength=8) / len(keys)
+        assert len(keys) == 2000 and shares.min() > 0.08 and shares.max() < 0.17
+
+
+def test_few_repeated_keys_take_little_memory(spark):
+    rows = spark.range(3000).repartition(3)
+    spread = lambda ids: mix(ids.astype(np.uint64) + np.uint64(1))
+    bitmap = repeated_keys(rows, lambda batch: iter([spread(batch.column("id").to_numpy() % 2000)]))
+    assert bitmap.nbytes <= 1 << 17
+    found = is_repeated(bitmap, spread(np.arange(100_000)))
+    assert found[:1000].all() and found[1000:].mean() < 0.02
