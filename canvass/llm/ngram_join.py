@@ -112,20 +112,14 @@ def _prefixes(words: int, percent: int, frequencies, repeated=None):
     return run
 
 
-def _pick(bitmap):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = in_bitmap(bitmap.value, batch.column("_slot").to_numpy())
-            yield batch.filter(pa.array(keep)).select(["doc_id", "text"])
-
-    return run
-
+def _texts_of(words: int, bitmap):
+    """The texts of rows in the bitmap, each with its set's identity."""
 
-def _with_set_id(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [_set_id(g) if len(g) else None for g in _sets(batch.column("text"), words)]
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), batch.column("text")], names=["node", "text"])
+            texts = batch.column("text").filter(pa.array(in_bitmap(bitmap.value, batch.column("_slot").to_numpy())))
+            ids = [_set_id(g) if len(g) else None for g in _sets(texts, words)]
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), texts], names=["node", "text"])
 
     return run
 
@@ -198,10 +192,10 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
         .join(postings.select("node").distinct(), "node", "left_semi")
         .groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("profile").alias("profile")), f"{work_dir}/sets")
     bitmap = spark.sparkContext.broadcast(slot_bitmap(sets.select(slot(F.xxhash64("doc_id")).alias("slot"))))
-    picked = docs.withColumn("_slot", slot(F.xxhash64("doc_id"))).mapInArrow(_pick(bitmap), "doc_id long, text string")
+    # A row that is in the bitmap by chance does no harm: no pair names its set.
     met = persist_table(
-        picked.join(sets.select("doc_id"), picked["doc_id"].eqNullSafe(sets["doc_id"]), "left_semi").select("text")
-        .mapInArrow(_with_set_id(words), "node long, text string").dropDuplicates(["node"]), f"{work_dir}/texts")
+        docs.select("text", slot(F.xxhash64("doc_id")).alias("_slot")).mapInArrow(_texts_of(words, bitmap), "node long, text string")
+        .dropDuplicates(["node"]), f"{work_dir}/texts")
 
     def verify(pairs: DataFrame) -> DataFrame:
         for side in ("a", "b"):
