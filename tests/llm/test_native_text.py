@@ -1,12 +1,14 @@
 """Line deduplication and benchmark decontamination on made-up texts."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from canvass.llm.decontaminate import contaminated, without_benchmark
 from canvass.llm.line_dedup import _may_have_similar, _runs, _smallest_runs, repeated_lines, without_repeated_lines
-from canvass.llm.repetition import is_repeated, repeated_keys
+from canvass.llm.repetition import _by_part, _put_together, is_repeated, repeated_keys
 from canvass.llm.tokens import mix
 
 
@@ -125,3 +127,15 @@ def test_few_repeated_keys_take_little_memory(spark):
     assert bitmap.nbytes <= 1 << 17
     found = is_repeated(bitmap, spread(np.arange(100_000)))
     assert found[:1000].all() and found[1000:].mean() < 0.02
+
+
+def test_one_task_puts_all_parts_together_in_little_memory():
+    sent = [_by_part([mix(np.arange(5000, dtype=np.uint64) + np.uint64(first))]) for first in (0, 2500)]
+    rows = pa.Table.from_batches(sent).sort_by("part").to_batches(max_chunksize=500)
+    tracemalloc.start()
+    try:
+        found = sum(np.unpackbits(np.frombuffer(places.as_py(), np.uint8)).sum() for out in _put_together(iter(rows)) for places in out.column("places"))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert 2500 <= found <= 2510 and most < 4 << 20
