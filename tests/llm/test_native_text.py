@@ -10,6 +10,7 @@ from canvass.llm.decontaminate import contaminated, without_benchmark
 from canvass.llm.line_dedup import _may_have_similar, _runs, _smallest_runs, repeated_lines, without_repeated_lines
 from canvass.llm.repetition import _by_part, _put_together, is_repeated, repeated_keys
 from canvass.llm.tokens import mix
+from canvass.session import configure_session
 
 
 def words(rng, n):
@@ -139,3 +140,13 @@ def test_one_task_puts_all_parts_together_in_little_memory():
     finally:
         tracemalloc.stop()
     assert 2500 <= found <= 2510 and most < 4 << 20
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], names=["n", "size"])
+
+    texts = configure_session(spark).range(0, 3000, 1, 1).selectExpr("repeat('long text ', 500) AS text")
+    got = texts.mapInArrow(sizes, "n long, size long").collect()
+    assert sum(r["n"] for r in got) == 3000 and max(r["size"] for r in got) < 5 << 20
